@@ -30,7 +30,7 @@ from featureflow.plans.common import JSON_ALL_FIELDS, nested_as_json, output_dir
 from featureflow.sinks.tables import EVENT_PARTITIONS, event_table_writer
 from featureflow.sources.tables import table_path
 from featureflow.sources.topics import ENVELOPE, read_topic, read_topic_stream
-from featureflow.streaming.runner import run_available
+from featureflow.streaming.runner import batch_sizes, run_available
 
 # Which dump table holds each feed's topic.
 TOPIC_TABLES = {
@@ -95,6 +95,25 @@ def calendar_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.withColumns(utc_calendar(F.col("order_created_at")))
 
 
+def ingest_writer(
+    spark: SparkSession,
+    tables_dir: str,
+    feed_name: str,
+    table: str,
+    checkpoint: str,
+    fixed_stamp: dt.datetime | str | None = None,
+    max_files_per_trigger: int | None = None,
+    dump_path: str | None = None,
+):
+    """The streaming write that ingests a feed's topic into its event table.
+
+    Returns the writer and the schema of the rows it writes.
+    """
+    stream = topic_stream(spark, tables_dir, feed_name, max_files_per_trigger, dump_path)
+    rows = ingest(stream, feed_name, fixed_stamp)
+    return event_table_writer(rows, table, checkpoint), rows.schema
+
+
 def ingest_feed(
     spark: SparkSession,
     tables_dir: str,
@@ -110,12 +129,14 @@ def ingest_feed(
     ``feed_name`` chooses the schema; an unknown name is an error.  Embedded JSON
     columns come back as JSON text.
     """
-    f = feed(feed_name)
+    feed(feed_name)
     out = output_dir(spark, table, f"events-{feed_name}")
     ckpt = output_dir(spark, checkpoint, f"checkpoint-ingest-{feed_name}")
-    rows = ingest(topic_stream(spark, tables_dir, feed_name, max_files_per_trigger, dump_path), feed_name, fixed_stamp)
-    run_available(event_table_writer(rows, out, ckpt))
-    return read_event_table(spark, out, rows.schema)
+    writer, schema = ingest_writer(
+        spark, tables_dir, feed_name, out, ckpt, fixed_stamp, max_files_per_trigger, dump_path
+    )
+    run_available(writer)
+    return read_event_table(spark, out, schema)
 
 
 def read_event_table(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -181,6 +202,31 @@ def source_event_stream(spark: SparkSession, tables_dir: str, table: str | None
 SOURCE_EVENT_STREAM_SQL = "SELECT * FROM order_topic"
 
 
+def copy_topic(
+    spark: SparkSession,
+    topic: str,
+    table: str,
+    checkpoint: str,
+    dump_path: str | None = None,
+    bootstrap_servers: str | None = None,
+    max_records_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None,
+) -> tuple[DataFrame, list[int]]:
+    """Copy a topic to a table with capped micro-batches; returns the table and batch sizes."""
+    stream = read_topic_stream(
+        spark,
+        topic,
+        bootstrap_servers=bootstrap_servers,
+        dump_path=dump_path,
+        max_records_per_trigger=max_records_per_trigger,
+        max_files_per_trigger=max_files_per_trigger,
+    )
+    query = run_available(
+        stream.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
+    )
+    return spark.read.schema(ENVELOPE).parquet(table), batch_sizes(query)
+
+
 def validate_order_messages(
     spark: SparkSession,
     tables_dir: str,

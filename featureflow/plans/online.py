@@ -30,12 +30,12 @@ AMOUNT = "order_total_amount"
 
 # The online order features of the original job; the names keep "1h" whatever the window.
 ONLINE_ORDER_FEATURES = [
-    CustomFeature("customer-count-1h", F.count("customer_id")),
-    CustomFeature("total-amount-sum-1h", F.sum(F.col(AMOUNT).cast("double"))),
-    CustomFeature("total-amount-mean-1h", F.avg(F.col(AMOUNT).cast("double"))),
-    CustomFeature("total-amount-min-1h", F.min(F.col(AMOUNT).cast("double"))),
-    CustomFeature("total-amount-max-1h", F.max(F.col(AMOUNT).cast("double"))),
-    CustomFeature("total-amount-avg-1h", F.avg(F.col(AMOUNT).cast("double"))),
+    CustomFeature("customer-count-1h", "COUNT(customer_id)"),
+    CustomFeature("total-amount-sum-1h", f"SUM(CAST({AMOUNT} AS DOUBLE))"),
+    CustomFeature("total-amount-mean-1h", f"MEAN(CAST({AMOUNT} AS DOUBLE))"),
+    CustomFeature("total-amount-min-1h", f"MIN(CAST({AMOUNT} AS DOUBLE))"),
+    CustomFeature("total-amount-max-1h", f"MAX(CAST({AMOUNT} AS DOUBLE))"),
+    CustomFeature("total-amount-avg-1h", f"AVG(CAST({AMOUNT} AS DOUBLE))"),
 ]
 
 
@@ -54,7 +54,11 @@ def write_features(
     out = output_dir(spark, table, label)
     ckpt = output_dir(spark, checkpoint, f"checkpoint-{label}")
     run_available(feature_stream_writer(stream, out, ckpt))
-    return read_merged(spark, out).select(*stream.columns)
+    return read_features(spark, out, stream.columns)
+
+
+def read_features(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    return read_merged(spark, path).select(*columns)
 
 
 def online_order_features(
