@@ -19,7 +19,7 @@ from featureflow.plans.history import SLIDE, WINDOW, WINDOW_FEATURES
 from featureflow.sinks.tables import feature_stream_writer, read_merged
 from featureflow.sources.tables import read_table_stream, table_path
 from featureflow.streaming.online import (
-    dedupe_stream,
+    first_copies_writer,
     running_daily_totals,
     running_daily_totals_with_expiry,
     sliding_window_features,
@@ -227,11 +227,10 @@ def stream_idle_expiry(
 def stream_dedupe_orders(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """The order event stream without re-delivered orders: the first landed copy of each."""
     source = history_stream(spark, tables_dir)
-    stream = dedupe_stream(source, "order_id", "fs_ingestion_timestamp", dt.timedelta(days=30))
     out = output_dir(spark, table, "orders-deduped")
     ckpt = output_dir(spark, None, "checkpoint-orders-deduped")
-    run_available(stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt))
-    return nested_as_json(spark.read.schema(source.schema).parquet(out))
+    run_available(first_copies_writer(source, out, ckpt, "order_id", "fs_ingestion_timestamp", dt.timedelta(days=30)))
+    return nested_as_json(spark.read.schema(source.schema).parquet(out).select(*source.columns))
 
 
 def source_table_stream(spark: SparkSession, tables_dir: str, table: str | None = None,

@@ -59,6 +59,22 @@ def feature_stream_writer(
     return writer
 
 
+def rebalanced(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """Group rows by output partition before a partitioned write.
+
+    Adaptive execution sizes the result: a large partition is split over several
+    tasks and small ones are merged, so each output folder gets a few files of the
+    advisory size instead of one small file per task.
+    """
+    return df.hint("rebalance", *partition_cols)
+
+
+def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], fmt: str = "parquet",
+                      mode: str = "errorifexists") -> None:
+    """Write a table laid out in ``partition_cols`` folders."""
+    rebalanced(df, partition_cols).write.format(fmt).mode(mode).partitionBy(*partition_cols).save(path)
+
+
 def write_snapshot(
     df: DataFrame,
     path: str,
@@ -72,7 +88,7 @@ def write_snapshot(
     other date as it was, so re-running a date never duplicates it.  ``mode="append"``
     adds rows, as the original feature store did.
     """
-    writer = df.write.format(fmt).partitionBy(*partition_cols)
+    writer = rebalanced(df, partition_cols).write.format(fmt).partitionBy(*partition_cols)
     if mode == "replace":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     elif mode == "append":
