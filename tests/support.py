@@ -70,3 +70,20 @@ def assert_same(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-9,
 
 def spark_pdf(df) -> pd.DataFrame:
     return df.toPandas()
+
+
+def land_files(spark, frames, target: str) -> str:
+    """Write each DataFrame of ``frames`` as one Parquet file in ``target``, oldest first."""
+    import glob
+    import time
+
+    os.makedirs(target, exist_ok=True)
+    base = time.time() - 100
+    for i, frame in enumerate(frames):
+        staging = f"{target}/_staging{i:03d}"
+        frame.coalesce(1).write.parquet(staging)
+        part = glob.glob(f"{staging}/part-*.parquet")[0]
+        dest = f"{target}/batch-{i:03d}.parquet"
+        os.link(part, dest)
+        os.utime(dest, (base + i, base + i))
+    return target
