@@ -27,6 +27,7 @@ from featureflow.operators.ingest import (
     with_ingestion_stamp,
 )
 from featureflow.plans.common import JSON_ALL_FIELDS, nested_as_json, output_dir
+from featureflow.plans.duck import json_object, payload_sql, typed_sql, utc_time
 from featureflow.sinks.tables import EVENT_PARTITIONS, event_table_writer
 from featureflow.sources.tables import table_path
 from featureflow.sources.topics import ENVELOPE, read_topic, read_topic_stream
@@ -73,6 +74,9 @@ def decode_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_fields(topic_batch(spark, tables_dir, "order-events"), "order-events")
 
 
+DECODE_PAYLOAD_SQL = payload_sql("order-events", "order_topic")
+
+
 def decode_nested_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each order's embedded item text parsed to the nested item list (shown as JSON)."""
     rows = decode_nested(decode_payload(spark, tables_dir), "order-events")
@@ -89,12 +93,28 @@ def event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+EVENT_TIME_SQL = f"""
+SELECT order_id, order_created_at AS created_at_text,
+       ({utc_time("order_created_at")}) AT TIME ZONE 'UTC' AS order_created_at
+FROM ({DECODE_PAYLOAD_SQL})
+"""
+
+
 def calendar_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order event time with its UTC calendar parts, the event table's partition values."""
     rows = event_time(spark, tables_dir).select("order_id", "order_created_at")
     return rows.withColumns(utc_calendar(F.col("order_created_at")))
 
 
+CALENDAR_COLUMNS_SQL = f"""
+WITH t AS (SELECT order_id, {utc_time("order_created_at")} AS u FROM ({DECODE_PAYLOAD_SQL}))
+SELECT order_id, u AT TIME ZONE 'UTC' AS order_created_at, CAST(year(u) AS INTEGER) AS fs_year,
+       CAST(month(u) AS INTEGER) AS fs_month, CAST(day(u) AS INTEGER) AS fs_day,
+       CAST(hour(u) AS INTEGER) AS fs_hour, CAST(minute(u) AS INTEGER) AS fs_minute
+FROM t
+"""
+
+
 def ingest_writer(
     spark: SparkSession,
     tables_dir: str,
@@ -264,3 +284,18 @@ def validate_order_messages(
         .option("checkpointLocation", output_dir(spark, None, "checkpoint-quarantine"))
     )
     return spark.read.schema(bad.schema).parquet(held)
+
+
+VALIDATE_ORDER_MESSAGES_SQL = f"""
+WITH r AS ({typed_sql("order-events", "order_topic", "partition, \"offset\", decode(value) AS raw, "
+              f"({json_object('decode(value)')}) IS NOT NULL AS readable")})
+SELECT partition, "offset", key, raw AS value,
+       CASE WHEN readable IS NOT TRUE THEN 'unreadable'
+            WHEN order_created_at IS NULL THEN 'no_time'
+            WHEN customer_id IS NULL THEN 'no_customer'
+            WHEN order_total_amount IS NULL THEN 'no_amount'
+            WHEN order_id IS NULL THEN 'no_order' END AS reason
+FROM r
+WHERE readable IS NOT TRUE OR order_created_at IS NULL OR customer_id IS NULL
+   OR order_total_amount IS NULL OR order_id IS NULL
+"""

@@ -54,9 +54,11 @@ def _utc_day(col: str = TIME) -> str:
     return f"CAST({col} AT TIME ZONE 'UTC' AS DATE)"
 
 
-def _ranged_history_sql(start: dt.date = HISTORY_START, end: dt.date | None = AS_OF) -> str:
+def _ranged_history_sql(
+    start: dt.date = HISTORY_START, end: dt.date | None = AS_OF, source: str = "order_history"
+) -> str:
     upper = f" AND {_utc_day()} <= DATE '{end}'" if end else ""
-    return f"SELECT *, {_utc_day()} AS d FROM order_history WHERE {_utc_day()} > DATE '{start}'{upper}"
+    return f"SELECT *, {_utc_day()} AS d FROM {source} WHERE {_utc_day()} > DATE '{start}'{upper}"
 
 
 def _since(days: int, as_of: dt.date = AS_OF) -> str:
@@ -109,17 +111,26 @@ def read_snapshot(spark: SparkSession, path: str, as_of: dt.date | None = None)
     return snap
 
 
-ORDER_FEATURES_SQL = f"""
-WITH h AS ({_ranged_history_sql()})
+def order_features_sql(as_of: dt.date = AS_OF, start: dt.date = HISTORY_START, source: str = "order_history") -> str:
+    """DuckDB SQL of :func:`order_features` over the table or subquery ``source``."""
+    stamp = (
+        f"CAST({as_of.year} AS INTEGER) AS year, CAST({as_of.month} AS INTEGER) AS month, "
+        f"CAST({as_of.day} AS INTEGER) AS day"
+    )
+    return f"""
+WITH h AS ({_ranged_history_sql(start, as_of, source)})
 SELECT customer_id,
-       coalesce(sum({AMOUNT}) FILTER (WHERE {_since(3)}), 0.0) AS total_amount_3d,
-       avg({AMOUNT}) FILTER (WHERE {_since(3)}) AS total_avg_3d,
-       coalesce(sum({AMOUNT}) FILTER (WHERE {_since(1)}), 0.0) AS total_amount_1d,
-       {_STAMP_SQL}
+       coalesce(sum({AMOUNT}) FILTER (WHERE {_since(3, as_of)}), 0.0) AS total_amount_3d,
+       avg({AMOUNT}) FILTER (WHERE {_since(3, as_of)}) AS total_avg_3d,
+       coalesce(sum({AMOUNT}) FILTER (WHERE {_since(1, as_of)}), 0.0) AS total_amount_1d,
+       {stamp}
 FROM h GROUP BY customer_id
 """
 
 
+ORDER_FEATURES_SQL = order_features_sql()
+
+
 def features_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five features of mixed periods (7, 30 and 90 days), one column each."""
     df, parts = history(spark, tables_dir)
