@@ -24,7 +24,7 @@ from featureflow.streaming.online import (
     running_daily_totals_with_expiry,
     sliding_window_features,
 )
-from featureflow.streaming.runner import run_available
+from featureflow.streaming.runner import run_available, use_disk_state
 
 AMOUNT = "order_total_amount"
 
@@ -53,6 +53,7 @@ def write_features(
     """Append a feature stream to its table until the input is used up; return the table."""
     out = output_dir(spark, table, label)
     ckpt = output_dir(spark, checkpoint, f"checkpoint-{label}")
+    use_disk_state(spark)
     run_available(feature_stream_writer(stream, out, ckpt))
     return read_features(spark, out, stream.columns)
 
@@ -199,6 +200,7 @@ def stream_running_daily(
     """Running per-customer totals of the ingestion day; returns each day's latest totals."""
     stream = running_daily_totals(keyed_projection(history_stream(spark, tables_dir)), watermark=watermark)
     out = output_dir(spark, table, "running-daily")
+    use_disk_state(spark)
     run_available(_update_log_writer(stream, out, output_dir(spark, checkpoint, "checkpoint-running-daily")))
     return last_updates(spark, out, ["key", "fs_year", "fs_month", "fs_day"], stream.columns)
 
@@ -220,6 +222,7 @@ def stream_idle_expiry(
         keyed_projection(history_stream(spark, tables_dir)), idle_timeout=idle_timeout, clock=clock
     )
     out = output_dir(spark, table, "running-daily-expiring")
+    use_disk_state(spark)
     run_available(_update_log_writer(stream, out, output_dir(spark, None, "checkpoint-running-daily-expiring")))
     return spark.read.parquet(out)
 

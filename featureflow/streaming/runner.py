@@ -10,10 +10,31 @@ from __future__ import annotations
 
 import time
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 DEFAULT_TIMEOUT_S = 1800
 
+# State kept by windowed and stateful queries grows with the number of live keys and
+# windows.  RocksDB keeps it on local disk instead of the executor heap, and changelog
+# checkpointing uploads only the changes of each micro-batch.  A query that restarts
+# keeps the provider recorded in its checkpoint, so choosing one here never breaks a
+# running job.
+STATE_STORE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Use the RocksDB state store unless the session already chose a provider."""
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(provider, None):
+        return
+    for key, value in STATE_STORE_CONF.items():
+        spark.conf.set(key, value)
+
 
 def run_available(writer: DataStreamWriter, timeout_s: float = DEFAULT_TIMEOUT_S) -> StreamingQuery:
     """Start ``writer`` on an available-now trigger and wait until it has finished."""
