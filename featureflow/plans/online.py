@@ -20,6 +20,7 @@ from featureflow.sinks.tables import feature_stream_writer, read_merged
 from featureflow.sources.tables import read_table_stream, table_path
 from featureflow.streaming.online import (
     first_copies_writer,
+    session_features_stream as stream_sessions,
     running_daily_totals,
     running_daily_totals_with_expiry,
     sliding_window_features,
@@ -122,6 +123,14 @@ def stream_tumbling(spark: SparkSession, tables_dir: str, table: str | None = No
     return write_features(spark, stream, table, None, "tumbling-features")
 
 
+def session_features_stream(
+    spark: SparkSession, tables_dir: str, table: str | None = None, gap: str = "30 minutes"
+) -> DataFrame:
+    """Each customer's order sessions (30 idle minutes apart), written once each closes."""
+    stream = stream_sessions(history_stream(spark, tables_dir), "customer_id", "order_created_at", AMOUNT, gap)
+    return write_features(spark, stream, table, None, "session-features")
+
+
 def stream_publish_topic(
     spark: SparkSession,
     tables_dir: str,

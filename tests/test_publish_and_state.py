@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from featureflow.plans import offline as offline_jobs
-from featureflow.plans import pipeline as jobs
+from featureflow.plans import flows as jobs
 from featureflow.sinks.publish import flatten_for_jdbc, publish_historical, publish_jdbc
 from featureflow.sinks.state import read_state, upsert_latest
 from featureflow.sinks.tables import write_snapshot

@@ -175,3 +175,18 @@ def test_windows_appear_iff_closed(spark, name):
     )
     assert expected.count() >= n_expected
     assert out.count() == n_expected
+
+
+def test_closed_stream_sessions_equal_batch_sessions(spark):
+    d = tables_dir("sf0.01")
+    streamed = jobs.session_features_stream(spark, d)
+    batch = history_jobs.session_features(spark, d)
+    top = spark.read.parquet(f"{d}/order_history.parquet").agg(F.max("order_created_at")).first()[0]
+    closed = batch.where(F.col("session_end") <= F.lit(top - dt.timedelta(minutes=10)))
+    assert streamed.count() > 0
+
+    def rounded(df):
+        return df.withColumn("amount_sum", F.round("amount_sum", 6))
+
+    a, b = rounded(streamed), rounded(closed)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -1,6 +1,6 @@
 import pytest
 
-from featureflow.plans import ingestion, orders, pipeline
+from featureflow.plans import flows, ingestion, orders
 from tests.conftest import tables_dir
 from tests.support import assert_same, duck
 
@@ -18,9 +18,9 @@ ORACLES = [
     (orders.cancellation_features, orders.CANCELLATION_FEATURES_SQL),
     (orders.order_amount_consistency, orders.ORDER_AMOUNT_CONSISTENCY_SQL),
     (orders.customer_feature_view, orders.CUSTOMER_FEATURE_VIEW_SQL),
-    (pipeline.sink_offline_snapshots, pipeline.SINK_OFFLINE_SNAPSHOTS_SQL),
-    (pipeline.offline_backfill_range, pipeline.OFFLINE_BACKFILL_RANGE_SQL),
-    (pipeline.order_features_end_to_end, pipeline.ORDER_FEATURES_END_TO_END_SQL),
+    (flows.sink_offline_snapshots, flows.SINK_OFFLINE_SNAPSHOTS_SQL),
+    (flows.offline_backfill_range, flows.OFFLINE_BACKFILL_RANGE_SQL),
+    (flows.order_features_end_to_end, flows.ORDER_FEATURES_END_TO_END_SQL),
 ]
 
 
