@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from featureflow.functions.feeds import feed
 from featureflow.functions.time import parse_event_time, utc_calendar
 from featureflow.operators.ingest import (
-    CALENDAR,
-    STAMP,
     decode_envelope as decode_records,
     decode_nested,
     decode_payload as decode_fields,
@@ -28,7 +26,7 @@ from featureflow.operators.ingest import (
 )
 from featureflow.plans.common import JSON_ALL_FIELDS, nested_as_json, output_dir
 from featureflow.plans.duck import json_object, payload_sql, typed_sql, utc_time
-from featureflow.sinks.tables import EVENT_PARTITIONS, event_table_writer
+from featureflow.sinks.tables import event_table_writer
 from featureflow.sources.tables import table_path
 from featureflow.sources.topics import ENVELOPE, read_topic, read_topic_stream
 from featureflow.streaming.runner import batch_sizes, run_available

@@ -17,7 +17,6 @@ from featureflow.functions.packing import pack_features as pack_columns
 from featureflow.functions.packing import prefix_feature_names
 from featureflow.functions.time import as_date, utc_date
 from featureflow.operators.offline import (
-    DATE_COLUMNS,
     as_of_stamp as stamp_as_of,
     history_range as restrict_range,
     in_days,
@@ -466,6 +465,3 @@ def feature_namespaces(spark: SparkSession, tables_dir: str, namespace: str = "o
     """The packed features with every name prefixed by ``namespace``."""
     return prefix_feature_names(features_packed(spark, tables_dir), namespace)
 
-
-def snapshot_dates(as_of: dt.date) -> dict:
-    return dict(zip(DATE_COLUMNS, (as_of.year, as_of.month, as_of.day)))

@@ -2,7 +2,6 @@ import datetime as dt
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from featureflow.plans import offline as offline_jobs
 from featureflow.plans import flows as jobs
