@@ -281,7 +281,7 @@ FROM h GROUP BY customer_id
 """
 
 
-def offline_features_reference_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+def offline_features_original_formula(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The order features by the original formula: no upper bound, older rows as 0.0."""
     df, parts = history(spark, tables_dir)
     return order_features(df, AS_OF, HISTORY_START, bounded=False, zero_fill=True, partition_cols=parts)
@@ -291,7 +291,7 @@ def _zero_filled(days: int) -> str:
     return f"CASE WHEN {_since(days)} THEN {AMOUNT} ELSE 0.0 END"
 
 
-OFFLINE_FEATURES_REFERENCE_MODE_SQL = f"""
+OFFLINE_FEATURES_ORIGINAL_FORMULA_SQL = f"""
 WITH h AS ({_ranged_history_sql(end=None)})
 SELECT customer_id,
        coalesce(sum({_zero_filled(3)}), 0.0) AS total_amount_3d,

@@ -170,7 +170,7 @@ ORACLES = [
     (jobs.features_no_period, jobs.FEATURES_NO_PERIOD_SQL),
     (jobs.features_custom, jobs.FEATURES_CUSTOM_SQL),
     (jobs.features_item_count, jobs.FEATURES_ITEM_COUNT_SQL),
-    (jobs.offline_features_reference_mode, jobs.OFFLINE_FEATURES_REFERENCE_MODE_SQL),
+    (jobs.offline_features_original_formula, jobs.OFFLINE_FEATURES_ORIGINAL_FORMULA_SQL),
     (jobs.multi_period_features, jobs.MULTI_PERIOD_FEATURES_SQL),
     (jobs.merchant_offline_features, jobs.MERCHANT_OFFLINE_FEATURES_SQL),
     (jobs.chained_aggregation, jobs.CHAINED_AGGREGATION_SQL),
