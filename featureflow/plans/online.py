@@ -253,3 +253,37 @@ def source_table_stream(spark: SparkSession, tables_dir: str, table: str | None
     ckpt = output_dir(spark, None, "checkpoint-order-history-copy")
     run_available(stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt))
     return nested_as_json(spark.read.schema(stream.schema).parquet(out))
+
+
+# DuckDB SQL of the windowed jobs with window bounds and features as flat columns.
+ONLINE_ORDER_FEATURES_FLAT_SQL = f"""
+WITH r AS (SELECT customer_id, fs_ingestion_timestamp AS t, {AMOUNT} AS a FROM order_history
+           WHERE fs_ingestion_timestamp IS NOT NULL),
+w AS (SELECT *, time_bucket(INTERVAL 5 SECOND, t, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS ws FROM r)
+SELECT customer_id, ws AS window_start, ws + INTERVAL 5 SECOND AS window_end,
+       CAST(count(customer_id) AS DOUBLE) AS "customer-count-1h", sum(a) AS "total-amount-sum-1h",
+       avg(a) AS "total-amount-mean-1h", min(a) AS "total-amount-min-1h", max(a) AS "total-amount-max-1h",
+       avg(a) AS "total-amount-avg-1h"
+FROM w GROUP BY customer_id, ws
+HAVING ws + INTERVAL 5 SECOND <= (SELECT max(fs_ingestion_timestamp) FROM order_history) - INTERVAL 10 SECOND
+"""
+
+STREAM_TUMBLING_FLAT_SQL = f"""
+WITH w AS (SELECT merchant_id, {AMOUNT} AS a,
+                  time_bucket(INTERVAL 1 HOUR, order_created_at, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS ws
+           FROM order_history WHERE order_created_at IS NOT NULL)
+SELECT merchant_id, ws AS window_start, ws + INTERVAL 1 HOUR AS window_end, count(*) AS order_count,
+       sum(a) AS amount_sum, max(a) AS amount_max
+FROM w GROUP BY merchant_id, ws
+HAVING ws + INTERVAL 1 HOUR <= (SELECT max(order_created_at) FROM order_history) - INTERVAL 1 HOUR
+"""
+
+STREAM_RUNNING_DAILY_FLAT_SQL = f"""
+SELECT customer_id AS key, CAST(year(d) AS INTEGER) AS fs_year, CAST(month(d) AS INTEGER) AS fs_month,
+       CAST(day(d) AS INTEGER) AS fs_day, CAST(0 AS INTEGER) AS fs_hour,
+       CAST(count(*) AS DOUBLE) AS "order-total-order-count-1d",
+       coalesce(sum({AMOUNT}), 0.0) AS "order-total-order-sum-1d"
+FROM (SELECT *, CAST(fs_ingestion_timestamp AT TIME ZONE 'UTC' AS DATE) AS d FROM order_history
+      WHERE customer_id IS NOT NULL)
+GROUP BY customer_id, d
+"""
