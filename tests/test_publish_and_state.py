@@ -109,3 +109,17 @@ def test_end_to_end_snapshot_matches_its_definition(spark, scratch):
     ).count()
     with pytest.raises(Exception):
         jobs.order_features_end_to_end(spark, d, root=scratch)
+
+
+def test_upsert_skips_a_snapshot_left_by_a_failed_write(spark, scratch):
+    import os
+
+    schema = "id string, name string, created_at timestamp, offset long, timestamp timestamp"
+    t = dt.datetime(2024, 1, 1)
+    cols = ["id", "name", "created_at", "offset", "timestamp"]
+    order = ["created_at", "offset", "timestamp"]
+    upsert_latest(spark, spark.createDataFrame([("a", "x", t, 1, t)], schema), scratch, "id", order, cols)
+    os.makedirs(f"{scratch}/snapshot-00000002/_temporary")
+    state = upsert_latest(spark, spark.createDataFrame([("b", "y", t, 1, t)], schema), scratch, "id", order, cols)
+    assert sorted(r.id for r in state.collect()) == ["a", "b"]
+    assert sorted(r.id for r in read_state(spark, scratch).collect()) == ["a", "b"]
