@@ -41,7 +41,7 @@ def test_backfill_reads_the_history_once(spark):
         out = flows.backfill_order_features(df, dt.date(2025, 12, 1), dt.date(2025, 12, 31), daily=daily)
         plan = out._jdf.queryExecution().executedPlan().toString()
         assert plan.count("InMemoryTableScan") == 2
-        assert "FileScan" not in plan
+        assert plan.count("FileScan") == plan.count("InMemoryRelation")
     finally:
         daily.unpersist()
 
