@@ -50,7 +50,14 @@ def topic_stream(
     feed_name: str,
     max_files_per_trigger: int | None = None,
     dump_path: str | None = None,
+    bootstrap_servers: str | None = None,
+    max_records_per_trigger: int | None = None,
 ) -> DataFrame:
+    """A feed's topic as a stream: from Kafka when brokers are given, else from its dump."""
+    if bootstrap_servers:
+        return read_topic_stream(
+            spark, feed_name, bootstrap_servers=bootstrap_servers, max_records_per_trigger=max_records_per_trigger
+        )
     return read_topic_stream(
         spark,
         feed_name,
@@ -122,12 +129,16 @@ def ingest_writer(
     fixed_stamp: dt.datetime | str | None = None,
     max_files_per_trigger: int | None = None,
     dump_path: str | None = None,
+    bootstrap_servers: str | None = None,
+    max_records_per_trigger: int | None = None,
 ):
     """The streaming write that ingests a feed's topic into its event table.
 
     Returns the writer and the schema of the rows it writes.
     """
-    stream = topic_stream(spark, tables_dir, feed_name, max_files_per_trigger, dump_path)
+    stream = topic_stream(
+        spark, tables_dir, feed_name, max_files_per_trigger, dump_path, bootstrap_servers, max_records_per_trigger
+    )
     rows = ingest(stream, feed_name, fixed_stamp)
     return event_table_writer(rows, table, checkpoint), rows.schema
 
@@ -141,17 +152,22 @@ def ingest_feed(
     fixed_stamp: dt.datetime | str | None = None,
     max_files_per_trigger: int | None = None,
     dump_path: str | None = None,
+    bootstrap_servers: str | None = None,
+    max_records_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream a feed's topic into its event table and return the table as stored.
 
-    ``feed_name`` chooses the schema; an unknown name is an error.  Embedded JSON
-    columns come back as JSON text.
+    ``feed_name`` chooses the schema; an unknown name is an error.  With
+    ``bootstrap_servers`` the topic is read from Kafka, at most
+    ``max_records_per_trigger`` records per micro-batch.  Embedded JSON columns come
+    back as JSON text.
     """
     feed(feed_name)
     out = output_dir(spark, table, f"events-{feed_name}")
     ckpt = output_dir(spark, checkpoint, f"checkpoint-ingest-{feed_name}")
     writer, schema = ingest_writer(
-        spark, tables_dir, feed_name, out, ckpt, fixed_stamp, max_files_per_trigger, dump_path
+        spark, tables_dir, feed_name, out, ckpt, fixed_stamp, max_files_per_trigger, dump_path,
+        bootstrap_servers, max_records_per_trigger,
     )
     run_available(writer)
     return read_event_table(spark, out, schema)
