@@ -12,10 +12,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from featureflow.sources.tables import create_text, read_text
+
 EVENT_PARTITIONS = ["fs_year", "fs_month", "fs_day"]
 SNAPSHOT_PARTITIONS = ["year", "month", "day"]
 
 
+_OWNER = "_writer"
+
+
+def claim_table(spark, path: str, checkpoint: str) -> None:
+    """Make the streaming query with ``checkpoint`` the only writer of table ``path``.
+
+    The first writer leaves a hidden ``_writer`` file naming its checkpoint; a query
+    with another checkpoint is refused, because a file sink's readers only see what
+    its own commit log lists.
+    """
+    marker = f"{path}/{_OWNER}"
+    owner = read_text(spark, marker)
+    if owner is None and create_text(spark, marker, checkpoint):
+        return
+    owner = read_text(spark, marker)
+    if owner != checkpoint:
+        raise RuntimeError(f"table {path} is written by the query checkpointed at {owner}")
+
+
 def event_table_writer(
     stream: DataFrame,
     path: str,
@@ -25,9 +46,10 @@ def event_table_writer(
 ) -> DataStreamWriter:
     """Append a stream of event rows to a table partitioned by UTC event day.
 
-    Rows with a NULL time land in the NULL partition.  One writer per table folder:
-    a file sink's readers only see what its own commit log lists.
+    Rows with a NULL time land in the NULL partition.  One writer per table folder
+    (:func:`claim_table`).
     """
+    claim_table(stream.sparkSession, path, checkpoint)
     return (
         stream.writeStream.format(fmt)
         .outputMode("append")
@@ -46,8 +68,10 @@ def feature_stream_writer(
     """Append closed feature windows to an unpartitioned table.
 
     New feature columns are allowed: Delta merges the schema on write, and Parquet
-    tables are read back with schema merging (:func:`read_merged`).
+    tables are read back with schema merging (:func:`read_merged`).  One writer per
+    table folder (:func:`claim_table`).
     """
+    claim_table(stream.sparkSession, path, checkpoint)
     writer = (
         stream.writeStream.format(fmt)
         .outputMode("append")

@@ -192,3 +192,12 @@ def test_ingestion_stamp_is_one_per_batch(spark):
     fixed = jobs.ingestion_stamp(spark, d, fixed_stamp=STAMP).collect()
     assert {r.fs_ingestion_timestamp for r in fixed} == {dt.datetime(2026, 1, 2)}
     assert min(stamps) >= start.replace(tzinfo=None)
+
+
+def test_a_second_writer_on_an_event_table_is_refused(spark, scratch):
+    d = tables_dir("sf0.001")
+    jobs.ingest_feed(spark, d, "order-events", table=f"{scratch}/events", checkpoint=f"{scratch}/ck1")
+    again = jobs.ingest_feed(spark, d, "order-events", table=f"{scratch}/events", checkpoint=f"{scratch}/ck1")
+    assert again.count() == spark.read.parquet(f"{d}/order_topic.parquet").count()
+    with pytest.raises(RuntimeError):
+        jobs.ingest_feed(spark, d, "order-events", table=f"{scratch}/events", checkpoint=f"{scratch}/ck2")
