@@ -16,6 +16,30 @@ from pyspark.sql import SparkSession
 
 _CONF = "spark.checkpoint.dir"
 
+# Session settings these jobs are designed for on a large cluster.  Adaptive execution
+# sizes shuffle partitions from measured data, splits skewed ones and broadcasts a
+# join side only when its measured size is under the threshold; partitioned writes are
+# rebalanced to the advisory size.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def apply_cluster_conf(spark: SparkSession, overwrite: bool = False) -> None:
+    """Set :data:`CLUSTER_CONF` on a session, keeping values it already has."""
+    for key, value in CLUSTER_CONF.items():
+        if overwrite or spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)
+
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs of this session."""
