@@ -56,10 +56,13 @@ def write_features(
     ckpt = output_dir(spark, checkpoint, f"checkpoint-{label}")
     use_disk_state(spark)
     run_available(feature_stream_writer(stream, out, ckpt))
-    return read_features(spark, out, stream.columns)
+    return read_features(spark, out, stream.columns, stream.schema)
 
 
-def read_features(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+def read_features(spark: SparkSession, path: str, columns: list[str], schema=None) -> DataFrame:
+    """A feature table as stored; with ``schema`` nothing is inferred (an empty table reads as empty)."""
+    if schema is not None:
+        return spark.read.schema(schema).parquet(path).select(*columns)
     return read_merged(spark, path).select(*columns)
 
 

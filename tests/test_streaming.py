@@ -190,3 +190,11 @@ def test_closed_stream_sessions_equal_batch_sessions(spark):
 
     a, b = rounded(streamed), rounded(closed)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_a_stream_with_no_closed_window_reads_back_empty(spark, scratch):
+    src = land_files(spark, [_rows(spark, [1, 2])], f"{scratch}/in")
+    stream = read_table_stream(spark, src, schema=spark.createDataFrame([], SCHEMA).schema)
+    windows = sliding_window_features(stream, "k", "ts", "5 seconds", None, "10 seconds", [CustomFeature("n", "count(1)")])
+    run_available(feature_stream_writer(windows, f"{scratch}/out", f"{scratch}/ckpt"))
+    assert jobs.read_features(spark, f"{scratch}/out", windows.columns, windows.schema).count() == 0
