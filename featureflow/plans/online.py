@@ -25,7 +25,7 @@ from featureflow.streaming.online import (
     running_daily_totals_with_expiry,
     sliding_window_features,
 )
-from featureflow.streaming.runner import run_available, use_disk_state
+from featureflow.streaming.runner import run_available, run_until_idle, use_disk_state
 
 AMOUNT = "order_total_amount"
 
@@ -223,6 +223,8 @@ def stream_idle_expiry(
     idle_timeout: dt.timedelta = dt.timedelta(hours=1),
     clock: str = "event",
     table: str | None = None,
+    checkpoint: str | None = None,
+    source: str | None = None,
 ) -> DataFrame:
     """Running daily totals forgotten after ``idle_timeout`` without rows for them.
 
@@ -231,11 +233,15 @@ def stream_idle_expiry(
     replay of the table gives the same result; the processing clock is for live jobs.
     """
     stream = running_daily_totals_with_expiry(
-        keyed_projection(history_stream(spark, tables_dir)), idle_timeout=idle_timeout, clock=clock
+        keyed_projection(history_stream(spark, tables_dir, path=source)), idle_timeout=idle_timeout, clock=clock
     )
     out = output_dir(spark, table, "running-daily-expiring")
     use_disk_state(spark)
-    run_available(_update_log_writer(stream, out, output_dir(spark, None, "checkpoint-running-daily-expiring")))
+    writer = _update_log_writer(stream, out, output_dir(spark, checkpoint, "checkpoint-running-daily-expiring"))
+    if clock == "processing":
+        run_until_idle(writer)
+    else:
+        run_available(writer)
     return spark.read.parquet(out)
 
 

@@ -52,6 +52,41 @@ def run_available(writer: DataStreamWriter, timeout_s: float = DEFAULT_TIMEOUT_S
     return query
 
 
+def run_until_idle(
+    writer: DataStreamWriter, interval: str = "1 second", timeout_s: float = DEFAULT_TIMEOUT_S
+) -> StreamingQuery:
+    """Run ``writer`` on a processing-time trigger until its input is used up, then stop.
+
+    For queries whose state times out on the wall clock: an available-now run of such a
+    query keeps scheduling empty batches for pending timeouts and never ends.  This
+    stops at the first completed batch that took no rows when no more input is
+    available (with pending timeouts, Spark runs such empty batches back to back).
+    """
+    query = writer.trigger(processingTime=interval).start()
+    deadline = time.monotonic() + timeout_s
+    try:
+        while query.isActive and time.monotonic() < deadline:
+            progress = query.lastProgress
+            status = query.status
+            if (
+                progress is not None
+                and progress.get("numInputRows", 1) == 0
+                and not status.get("isDataAvailable", True)
+            ):
+                break
+            time.sleep(0.2)
+        else:
+            if query.isActive:
+                raise TimeoutError(f"streaming query {query.id} still running after {timeout_s}s")
+        error = query.exception() if not query.isActive else None
+        if error is not None:
+            raise RuntimeError(f"streaming query failed: {error}")
+    finally:
+        if query.isActive:
+            query.stop()
+    return query
+
+
 def run_batches(writer: DataStreamWriter, batches: int, timeout_s: float = DEFAULT_TIMEOUT_S) -> StreamingQuery:
     """Start ``writer`` and stop it once ``batches`` micro-batches have committed.
 

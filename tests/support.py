@@ -72,14 +72,14 @@ def spark_pdf(df) -> pd.DataFrame:
     return df.toPandas()
 
 
-def land_files(spark, frames, target: str) -> str:
+def land_files(spark, frames, target: str, start: int = 0) -> str:
     """Write each DataFrame of ``frames`` as one Parquet file in ``target``, oldest first."""
     import glob
     import time
 
     os.makedirs(target, exist_ok=True)
     base = time.time() - 100
-    for i, frame in enumerate(frames):
+    for i, frame in enumerate(frames, start=start):
         staging = f"{target}/_staging{i:03d}"
         frame.coalesce(1).write.parquet(staging)
         part = glob.glob(f"{staging}/part-*.parquet")[0]

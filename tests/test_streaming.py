@@ -198,3 +198,28 @@ def test_a_stream_with_no_closed_window_reads_back_empty(spark, scratch):
     windows = sliding_window_features(stream, "k", "ts", "5 seconds", None, "10 seconds", [CustomFeature("n", "count(1)")])
     run_available(feature_stream_writer(windows, f"{scratch}/out", f"{scratch}/ckpt"))
     assert jobs.read_features(spark, f"{scratch}/out", windows.columns, windows.schema).count() == 0
+
+
+def test_idle_totals_restart_on_the_processing_clock(spark, scratch):
+    import time
+
+    from featureflow.streaming.runner import run_until_idle
+
+    schema = "key string, totalAmount double, fs_ingestion_timestamp timestamp"
+    t = dt.datetime(2024, 1, 1, 1)
+    src = f"{scratch}/in"
+
+    def run():
+        stream = read_table_stream(spark, src, schema=spark.createDataFrame([], schema).schema)
+        totals = running_daily_totals_with_expiry(stream, dt.timedelta(seconds=1), clock="processing")
+        run_until_idle(jobs._update_log_writer(totals, f"{scratch}/log", f"{scratch}/ckpt"), interval="200 milliseconds")
+
+    land_files(spark, [spark.createDataFrame([("c", 10.0, t)], schema)], src, start=0)
+    run()
+    time.sleep(2)
+    land_files(spark, [spark.createDataFrame([("other", 1.0, t)], schema)], src, start=1)
+    run()
+    land_files(spark, [spark.createDataFrame([("c", 7.0, t)], schema)], src, start=2)
+    run()
+    c = spark.read.parquet(f"{scratch}/log").where("key = 'c'").orderBy("batch_id").collect()
+    assert [r.features["order-total-order-sum-1d"] for r in c] == [10.0, 7.0]
