@@ -53,14 +53,16 @@ def _utc_day(col: str = TIME) -> str:
     return f"CAST({col} AT TIME ZONE 'UTC' AS DATE)"
 
 
-def _ranged_history_sql(
+def ranged_history_sql(
     start: dt.date = HISTORY_START, end: dt.date | None = AS_OF, source: str = "order_history"
 ) -> str:
+    """DuckDB SQL: the rows of ``source`` in the history range, with their UTC date ``d``."""
     upper = f" AND {_utc_day()} <= DATE '{end}'" if end else ""
     return f"SELECT *, {_utc_day()} AS d FROM {source} WHERE {_utc_day()} > DATE '{start}'{upper}"
 
 
-def _since(days: int, as_of: dt.date = AS_OF) -> str:
+def since_sql(days: int, as_of: dt.date = AS_OF) -> str:
+    """DuckDB SQL condition: the row's date ``d`` is in the ``days``-day period."""
     return f"d >= DATE '{as_of - dt.timedelta(days=days - 1)}'"
 
 
@@ -117,11 +119,11 @@ def order_features_sql(as_of: dt.date = AS_OF, start: dt.date = HISTORY_START, s
         f"CAST({as_of.day} AS INTEGER) AS day"
     )
     return f"""
-WITH h AS ({_ranged_history_sql(start, as_of, source)})
+WITH h AS ({ranged_history_sql(start, as_of, source)})
 SELECT customer_id,
-       coalesce(sum({AMOUNT}) FILTER (WHERE {_since(3, as_of)}), 0.0) AS total_amount_3d,
-       avg({AMOUNT}) FILTER (WHERE {_since(3, as_of)}) AS total_avg_3d,
-       coalesce(sum({AMOUNT}) FILTER (WHERE {_since(1, as_of)}), 0.0) AS total_amount_1d,
+       coalesce(sum({AMOUNT}) FILTER (WHERE {since_sql(3, as_of)}), 0.0) AS total_amount_3d,
+       avg({AMOUNT}) FILTER (WHERE {since_sql(3, as_of)}) AS total_avg_3d,
+       coalesce(sum({AMOUNT}) FILTER (WHERE {since_sql(1, as_of)}), 0.0) AS total_amount_1d,
        {stamp}
 FROM h GROUP BY customer_id
 """
@@ -137,13 +139,13 @@ def features_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 FEATURES_WIDE_SQL = f"""
-WITH h AS ({_ranged_history_sql()})
+WITH h AS ({ranged_history_sql()})
 SELECT customer_id,
-       coalesce(sum({AMOUNT}) FILTER (WHERE {_since(7)}), 0.0) AS amount_sum_7d,
-       avg({AMOUNT}) FILTER (WHERE {_since(30)}) AS amount_avg_30d,
-       min({AMOUNT}) FILTER (WHERE {_since(30)}) AS amount_min_30d,
-       max({AMOUNT}) FILTER (WHERE {_since(30)}) AS amount_max_30d,
-       coalesce(sum({AMOUNT}) FILTER (WHERE {_since(90)}), 0.0) AS amount_sum_90d,
+       coalesce(sum({AMOUNT}) FILTER (WHERE {since_sql(7)}), 0.0) AS amount_sum_7d,
+       avg({AMOUNT}) FILTER (WHERE {since_sql(30)}) AS amount_avg_30d,
+       min({AMOUNT}) FILTER (WHERE {since_sql(30)}) AS amount_min_30d,
+       max({AMOUNT}) FILTER (WHERE {since_sql(30)}) AS amount_max_30d,
+       coalesce(sum({AMOUNT}) FILTER (WHERE {since_sql(90)}), 0.0) AS amount_sum_90d,
        {_STAMP_SQL}
 FROM h GROUP BY customer_id
 """
@@ -184,10 +186,10 @@ def trailing_max(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _trailing_sql(name: str, agg: str) -> str:
-    expr = f"{agg}({AMOUNT}) FILTER (WHERE {_since(7)})"
+    expr = f"{agg}({AMOUNT}) FILTER (WHERE {since_sql(7)})"
     if agg == "sum":
         expr = f"coalesce({expr}, 0.0)"
-    return f"WITH h AS ({_ranged_history_sql()}) SELECT customer_id, {expr} AS {name} FROM h GROUP BY customer_id"
+    return f"WITH h AS ({ranged_history_sql()}) SELECT customer_id, {expr} AS {name} FROM h GROUP BY customer_id"
 
 
 TRAILING_SUM_SQL = _trailing_sql("amount_sum_7d", "sum")
@@ -208,9 +210,9 @@ def trailing_zero_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("customer_id", "avg_3d", "min_3d", "max_3d")
 
 
-_ZERO_FILLED_3D = f"CASE WHEN {_since(3)} THEN {AMOUNT} ELSE 0.0 END"
+_ZERO_FILLED_3D = f"CASE WHEN {since_sql(3)} THEN {AMOUNT} ELSE 0.0 END"
 TRAILING_ZERO_FILLED_SQL = f"""
-WITH h AS ({_ranged_history_sql()})
+WITH h AS ({ranged_history_sql()})
 SELECT customer_id, avg({_ZERO_FILLED_3D}) AS avg_3d, min({_ZERO_FILLED_3D}) AS min_3d,
        max({_ZERO_FILLED_3D}) AS max_3d
 FROM h GROUP BY customer_id
@@ -232,7 +234,7 @@ def features_no_period(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 FEATURES_NO_PERIOD_SQL = f"""
-WITH h AS ({_ranged_history_sql()})
+WITH h AS ({ranged_history_sql()})
 SELECT customer_id, sum({AMOUNT}) AS amount_sum, min({AMOUNT}) AS amount_min, max({AMOUNT}) AS amount_max,
        avg({AMOUNT}) AS amount_mean, avg({AMOUNT}) AS amount_avg
 FROM h GROUP BY customer_id
@@ -255,12 +257,12 @@ def features_custom(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 FEATURES_CUSTOM_SQL = f"""
-WITH h AS ({_ranged_history_sql()})
+WITH h AS ({ranged_history_sql()})
 SELECT customer_id,
-       coalesce(sum({AMOUNT}) FILTER (WHERE {_since(7)}), 0.0) AS total_amount_7d,
-       count(*) FILTER (WHERE {_since(7)}) AS order_count_7d,
+       coalesce(sum({AMOUNT}) FILTER (WHERE {since_sql(7)}), 0.0) AS total_amount_7d,
+       count(*) FILTER (WHERE {since_sql(7)}) AS order_count_7d,
        avg(CASE WHEN order_scheduled IS NOT DISTINCT FROM 'true' THEN 1.0 ELSE 0.0 END)
-         FILTER (WHERE {_since(30)}) AS scheduled_share_30d
+         FILTER (WHERE {since_sql(30)}) AS scheduled_share_30d
 FROM h GROUP BY customer_id
 """
 
@@ -275,8 +277,8 @@ def features_item_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 FEATURES_ITEM_COUNT_SQL = f"""
-WITH h AS ({_ranged_history_sql()})
-SELECT customer_id, sum(CASE WHEN {_since(3)} THEN len(items) ELSE 0 END) AS avg_items_count
+WITH h AS ({ranged_history_sql()})
+SELECT customer_id, sum(CASE WHEN {since_sql(3)} THEN len(items) ELSE 0 END) AS avg_items_count
 FROM h GROUP BY customer_id
 """
 
@@ -288,11 +290,11 @@ def offline_features_original_formula(spark: SparkSession, tables_dir: str) -> D
 
 
 def _zero_filled(days: int) -> str:
-    return f"CASE WHEN {_since(days)} THEN {AMOUNT} ELSE 0.0 END"
+    return f"CASE WHEN {since_sql(days)} THEN {AMOUNT} ELSE 0.0 END"
 
 
 OFFLINE_FEATURES_ORIGINAL_FORMULA_SQL = f"""
-WITH h AS ({_ranged_history_sql(end=None)})
+WITH h AS ({ranged_history_sql(end=None)})
 SELECT customer_id,
        coalesce(sum({_zero_filled(3)}), 0.0) AS total_amount_3d,
        avg({_zero_filled(3)}) AS total_avg_3d,
@@ -312,10 +314,10 @@ def multi_period_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 MULTI_PERIOD_FEATURES_SQL = (
-    f"WITH h AS ({_ranged_history_sql()}) SELECT customer_id, "
-    + ", ".join(f"coalesce(sum({AMOUNT}) FILTER (WHERE {_since(n)}), 0.0) AS amount_sum_{n}d" for n in PERIODS)
+    f"WITH h AS ({ranged_history_sql()}) SELECT customer_id, "
+    + ", ".join(f"coalesce(sum({AMOUNT}) FILTER (WHERE {since_sql(n)}), 0.0) AS amount_sum_{n}d" for n in PERIODS)
     + ", "
-    + ", ".join(f"count(*) FILTER (WHERE {_since(n)}) AS order_count_{n}d" for n in PERIODS)
+    + ", ".join(f"count(*) FILTER (WHERE {since_sql(n)}) AS order_count_{n}d" for n in PERIODS)
     + " FROM h GROUP BY customer_id"
 )
 
@@ -333,12 +335,12 @@ def merchant_offline_features(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 MERCHANT_OFFLINE_FEATURES_SQL = f"""
-WITH h AS ({_ranged_history_sql()})
+WITH h AS ({ranged_history_sql()})
 SELECT merchant_id,
-       count(*) FILTER (WHERE {_since(7)}) AS order_count_7d,
-       coalesce(sum({AMOUNT}) FILTER (WHERE {_since(30)}), 0.0) AS amount_sum_30d,
-       avg({AMOUNT}) FILTER (WHERE {_since(30)}) AS amount_avg_30d,
-       count(DISTINCT customer_id) FILTER (WHERE {_since(30)}) AS customers_30d,
+       count(*) FILTER (WHERE {since_sql(7)}) AS order_count_7d,
+       coalesce(sum({AMOUNT}) FILTER (WHERE {since_sql(30)}), 0.0) AS amount_sum_30d,
+       avg({AMOUNT}) FILTER (WHERE {since_sql(30)}) AS amount_avg_30d,
+       count(DISTINCT customer_id) FILTER (WHERE {since_sql(30)}) AS customers_30d,
        {_STAMP_SQL}
 FROM h GROUP BY merchant_id
 """
@@ -368,10 +370,10 @@ def keyed_daily_totals(df: DataFrame) -> DataFrame:
 
 
 CHAINED_AGGREGATION_SQL = f"""
-WITH h AS ({_ranged_history_sql()}),
+WITH h AS ({ranged_history_sql()}),
 daily AS (SELECT customer_id, d, sum({AMOUNT}) AS daily_amount FROM h GROUP BY customer_id, d)
-SELECT customer_id, max(daily_amount) FILTER (WHERE {_since(7)}) AS max_daily_amount_7d,
-       count(*) FILTER (WHERE {_since(30)}) AS active_days_30d
+SELECT customer_id, max(daily_amount) FILTER (WHERE {since_sql(7)}) AS max_daily_amount_7d,
+       count(*) FILTER (WHERE {since_sql(30)}) AS active_days_30d
 FROM daily GROUP BY customer_id
 """
 
@@ -389,8 +391,8 @@ def approx_distinct_merchants(spark: SparkSession, tables_dir: str, rsd: float =
 
 
 APPROX_DISTINCT_MERCHANTS_EXACT_SQL = f"""
-WITH h AS ({_ranged_history_sql()})
-SELECT customer_id, count(DISTINCT merchant_id) FILTER (WHERE {_since(30)}) AS merchants_30d
+WITH h AS ({ranged_history_sql()})
+SELECT customer_id, count(DISTINCT merchant_id) FILTER (WHERE {since_sql(30)}) AS merchants_30d
 FROM h GROUP BY customer_id
 """
 
