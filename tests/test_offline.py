@@ -229,6 +229,8 @@ def test_approximate_quantiles_are_close_in_rank(spark):
 def test_one_scan_one_shuffle_and_pushed_filter(spark):
     plan = jobs.features_wide(spark, tables_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+    below_exchange = plan.split("Exchange")[1]
+    assert "partial_sum" in below_exchange and "partial_avg" in below_exchange
     assert "order_created_at" in plan.split("PushedFilters")[1].split("]")[0]
     assert "Python" not in plan
 
