@@ -43,6 +43,7 @@ ONLINE_ORDER_FEATURES = [
 def history_stream(
     spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, path: str | None = None
 ) -> DataFrame:
+    """The order event table (or the table at ``path``) as a stream."""
     return read_table_stream(
         spark, path or table_path(tables_dir, "order_history"), max_files_per_trigger=max_files_per_trigger
     )
@@ -176,7 +177,7 @@ def feature_records(windows: DataFrame, key: str = "customer_id") -> F.Column:
     return F.struct(F.col(key).alias("key"), F.to_json(body, _JSON_TIME).alias("value")).alias("_r")
 
 
-def _update_log_writer(stream: DataFrame, path: str, checkpoint: str):
+def update_log_writer(stream: DataFrame, path: str, checkpoint: str):
     """Write update-mode output per micro-batch; a replayed batch replaces its own rows."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -213,7 +214,7 @@ def stream_running_daily(
     stream = running_daily_totals(keyed_projection(history_stream(spark, tables_dir)), watermark=watermark)
     out = output_dir(spark, table, "running-daily")
     use_disk_state(spark)
-    run_available(_update_log_writer(stream, out, output_dir(spark, checkpoint, "checkpoint-running-daily")))
+    run_available(update_log_writer(stream, out, output_dir(spark, checkpoint, "checkpoint-running-daily")))
     return last_updates(spark, out, ["key", "fs_year", "fs_month", "fs_day"], stream.columns)
 
 
@@ -237,7 +238,7 @@ def stream_idle_expiry(
     )
     out = output_dir(spark, table, "running-daily-expiring")
     use_disk_state(spark)
-    writer = _update_log_writer(stream, out, output_dir(spark, checkpoint, "checkpoint-running-daily-expiring"))
+    writer = update_log_writer(stream, out, output_dir(spark, checkpoint, "checkpoint-running-daily-expiring"))
     if clock == "processing":
         run_until_idle(writer)
     else:

@@ -71,7 +71,7 @@ def test_running_daily_totals_emit_every_batch(spark, scratch):
     ]
     src = land_files(spark, frames, f"{scratch}/in")
     stream = read_table_stream(spark, src, schema=frames[0].schema, max_files_per_trigger=1)
-    out = jobs._update_log_writer(running_daily_totals(stream), f"{scratch}/log", f"{scratch}/ckpt")
+    out = jobs.update_log_writer(running_daily_totals(stream), f"{scratch}/log", f"{scratch}/ckpt")
     run_available(out)
     log = spark.read.parquet(f"{scratch}/log").orderBy("batch_id").collect()
     assert [r.features["order-total-order-count-1d"] for r in log] == [1.0, 3.0]
@@ -91,7 +91,7 @@ def test_idle_totals_restart_from_zero(spark, scratch):
     src = land_files(spark, frames, f"{scratch}/in")
     stream = read_table_stream(spark, src, schema=frames[0].schema, max_files_per_trigger=1)
     totals = running_daily_totals_with_expiry(stream, dt.timedelta(hours=1), clock="event", watermark="0 seconds")
-    run_available(jobs._update_log_writer(totals, f"{scratch}/log", f"{scratch}/ckpt"))
+    run_available(jobs.update_log_writer(totals, f"{scratch}/log", f"{scratch}/ckpt"))
     c = spark.read.parquet(f"{scratch}/log").where("key = 'c'").orderBy("batch_id").collect()
     assert [r.features["order-total-order-sum-1d"] for r in c] == [10.0, 7.0]
 
@@ -212,7 +212,7 @@ def test_idle_totals_restart_on_the_processing_clock(spark, scratch):
     def run():
         stream = read_table_stream(spark, src, schema=spark.createDataFrame([], schema).schema)
         totals = running_daily_totals_with_expiry(stream, dt.timedelta(seconds=1), clock="processing")
-        run_until_idle(jobs._update_log_writer(totals, f"{scratch}/log", f"{scratch}/ckpt"), interval="200 milliseconds")
+        run_until_idle(jobs.update_log_writer(totals, f"{scratch}/log", f"{scratch}/ckpt"), interval="200 milliseconds")
 
     land_files(spark, [spark.createDataFrame([("c", 10.0, t)], schema)], src, start=0)
     run()
