@@ -18,6 +18,7 @@ ORACLES = [
     (orders.cancellation_features, orders.CANCELLATION_FEATURES_SQL),
     (orders.order_amount_consistency, orders.ORDER_AMOUNT_CONSISTENCY_SQL),
     (orders.customer_feature_view, orders.CUSTOMER_FEATURE_VIEW_SQL),
+    (orders.merchant_feature_view, orders.MERCHANT_FEATURE_VIEW_SQL),
     (flows.sink_offline_snapshots, flows.SINK_OFFLINE_SNAPSHOTS_SQL),
     (flows.offline_backfill_range, flows.OFFLINE_BACKFILL_RANGE_SQL),
     (flows.order_features_end_to_end, flows.ORDER_FEATURES_END_TO_END_SQL),
