@@ -54,3 +54,12 @@ def test_declarative_features_work_without_periods_in_windows(spark):
     feats = [Feature("s", "v", Op.SUM, 3), Feature("m", "v", Op.MEAN)]
     row = window_features(df, "k", "t", "1 hour", feats).first()
     assert row.features == {"s": 6.0, "m": 3.0}
+
+
+def test_stream_ingestion_is_projection_only(spark):
+    from featureflow.operators.ingest import ingest
+    from featureflow.plans.ingestion import topic_stream
+
+    rows = ingest(topic_stream(spark, tables_dir("sf0.001"), "order-events"), "order-events")
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan and "Join" not in plan and "Repartition" not in plan
