@@ -61,5 +61,5 @@ def test_stream_ingestion_is_projection_only(spark):
     from featureflow.plans.ingestion import topic_stream
 
     rows = ingest(topic_stream(spark, tables_dir("sf0.001"), "order-events"), "order-events")
-    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    plan = rows._jdf.queryExecution().analyzed().toString()
     assert "Aggregate" not in plan and "Join" not in plan and "Repartition" not in plan
