@@ -29,7 +29,7 @@ from featureflow.plans.duck import json_object, payload_sql, typed_sql, utc_time
 from featureflow.sinks.tables import event_table_writer
 from featureflow.sources.tables import table_path
 from featureflow.sources.topics import ENVELOPE, read_topic, read_topic_stream
-from featureflow.streaming.runner import batch_sizes, run_available
+from featureflow.streaming.runner import batch_sizes, run_available, run_available_together
 
 # Which dump table holds each feed's topic.
 TOPIC_TABLES = {
@@ -291,11 +291,13 @@ def validate_order_messages(
     )
     events = output_dir(spark, table, "events-order-events")
     held = output_dir(spark, quarantine, "quarantine-order-events")
-    run_available(event_table_writer(good, events, output_dir(spark, None, "checkpoint-valid-orders")))
-    run_available(
-        bad.writeStream.format("parquet")
-        .option("path", held)
-        .option("checkpointLocation", output_dir(spark, None, "checkpoint-quarantine"))
+    run_available_together(
+        [
+            event_table_writer(good, events, output_dir(spark, None, "checkpoint-valid-orders")),
+            bad.writeStream.format("parquet")
+            .option("path", held)
+            .option("checkpointLocation", output_dir(spark, None, "checkpoint-quarantine")),
+        ]
     )
     return spark.read.schema(bad.schema).parquet(held)
 

@@ -52,6 +52,25 @@ def run_available(writer: DataStreamWriter, timeout_s: float = DEFAULT_TIMEOUT_S
     return query
 
 
+def run_available_together(writers: list[DataStreamWriter], timeout_s: float = DEFAULT_TIMEOUT_S) -> list[StreamingQuery]:
+    """Start several available-now queries at once and wait until all have finished."""
+    queries = [w.trigger(availableNow=True).start() for w in writers]
+    deadline = time.monotonic() + timeout_s
+    try:
+        for query in queries:
+            left = max(0.0, deadline - time.monotonic())
+            if not query.awaitTermination(left):
+                raise TimeoutError(f"streaming query {query.id} still running after {timeout_s}s")
+            error = query.exception()
+            if error is not None:
+                raise RuntimeError(f"streaming query failed: {error}")
+    finally:
+        for query in queries:
+            if query.isActive:
+                query.stop()
+    return queries
+
+
 def run_until_idle(
     writer: DataStreamWriter, interval: str = "1 second", timeout_s: float = DEFAULT_TIMEOUT_S
 ) -> StreamingQuery:
