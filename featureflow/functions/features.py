@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 
 class Op(enum.Enum):
+    """Operations of declarative features."""
+
     SUM = "sum"
     MIN = "min"
     MAX = "max"
@@ -69,6 +71,7 @@ def in_period(day: Column, as_of: dt.date, days: int) -> Column:
 
 
 def check_features(features: Sequence[AnyFeature]) -> None:
+    """Reject an empty feature list and duplicate feature names."""
     if not features:
         raise ValueError("at least one feature is required")
     names = [f.name for f in features]

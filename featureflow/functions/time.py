@@ -63,6 +63,7 @@ def date_of(col: Column, dtype: T.DataType) -> Column:
 
 
 def as_date(value: dt.date | str) -> dt.date:
+    """A date from a date, a datetime or ISO text."""
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):

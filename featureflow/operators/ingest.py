@@ -27,6 +27,7 @@ def decode_envelope(df: DataFrame) -> DataFrame:
 
 
 def payload_struct(value: Column, f: Feed) -> Column:
+    """The record value parsed by the feed's schema (NULL fields when unreadable)."""
     return F.from_json(value.cast("string"), f.schema)
 
 

@@ -27,6 +27,7 @@ def history(spark: SparkSession, tables_dir: str, name: str = "order_history") -
 
 
 def output_dir(spark: SparkSession, given: str | None, label: str) -> str:
+    """``given`` if set, else a fresh folder for ``label`` under the checkpoint directory."""
     return given or new_work_dir(spark, label)
 
 

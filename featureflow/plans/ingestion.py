@@ -41,6 +41,7 @@ TOPIC_TABLES = {
 
 
 def topic_batch(spark: SparkSession, tables_dir: str, feed_name: str) -> DataFrame:
+    """Everything a feed's topic dump holds, as a batch."""
     return read_topic(spark, feed_name, dump_path=table_path(tables_dir, TOPIC_TABLES[feed_name]))
 
 

@@ -104,6 +104,7 @@ def offline_order_features(
 
 
 def read_snapshot(spark: SparkSession, path: str, as_of: dt.date | None = None) -> DataFrame:
+    """The snapshot table at ``path``, or only the partition of ``as_of``."""
     snap = spark.read.parquet(path)
     if as_of is not None:
         snap = snap.where(

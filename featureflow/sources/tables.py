@@ -22,11 +22,13 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file (not a folder)."""
     p, fs = _fs_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything exists at ``path``."""
     p, fs = _fs_path(spark, path)
     return bool(fs.exists(p))
 
