@@ -31,19 +31,34 @@ def payload_struct(value: Column, f: Feed) -> Column:
     return F.from_json(value.cast("string"), f.schema)
 
 
-def decode_payload(df: DataFrame, f: Feed | str, keep: list[str] | None = None) -> DataFrame:
+def materialize(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add or replace ``columns``, each evaluated once per row.
+
+    Catalyst pushes a later filter below the projection that computes a column and
+    substitutes the expression into it, so a filter on three payload fields would parse
+    the JSON three more times.  Emitting the row through a one-element generator keeps
+    the computed values as plain columns: filters stay above it and read them.
+    """
+    fields = [columns.get(c, F.col(f"`{c}`")).alias(c) for c in df.columns]
+    fields += [e.alias(n) for n, e in columns.items() if n not in df.columns]
+    return df.select(F.inline(F.array(F.struct(*fields))))
+
+
+def decode_payload(
+    df: DataFrame, f: Feed | str, keep: list[str] | None = None, parse_once: bool = False
+) -> DataFrame:
     """``key`` plus one column per payload field; a malformed message gives NULL fields.
 
     ``keep`` names envelope columns to carry along (for example ``partition`` and
-    ``offset`` for tie-breaking or quarantine).
+    ``offset`` for tie-breaking or quarantine).  With ``parse_once`` the JSON is parsed
+    once per record even when later filters test payload fields (see
+    :func:`materialize`); without later filters the plain projection is cheaper.
     """
     f = feed(f) if isinstance(f, str) else f
-    carried = [F.col(c) for c in (keep or [])]
-    return df.select(
-        F.col("key").cast("string").alias("key"),
-        payload_struct(F.col("value"), f).alias("_payload"),
-        *carried,
-    ).select("key", "_payload.*", *(keep or []))
+    rows = df.select(F.col("key").cast("string").alias("key"), F.col("value"), *[F.col(c) for c in (keep or [])])
+    payload = payload_struct(F.col("value"), f)
+    parsed = materialize(rows, {"_payload": payload}) if parse_once else rows.withColumn("_payload", payload)
+    return parsed.select("key", "_payload.*", *(keep or []))
 
 
 def decode_nested(df: DataFrame, f: Feed | str) -> DataFrame:
@@ -70,26 +85,40 @@ def with_ingestion_stamp(df: DataFrame, fixed: dt.datetime | str | None = None)
     return df.withColumn(STAMP, stamp)
 
 
+def type_payload(
+    rows: DataFrame,
+    feed_name: str,
+    fixed_stamp: dt.datetime | str | None = None,
+    keep: list[str] | None = None,
+    parse_once: bool = False,
+) -> DataFrame:
+    """Decoded payload rows to event-table rows: nested JSON, event time, calendar, stamp."""
+    f = feed(feed_name)
+    parsed = {c: F.from_json(F.col(c), t) for c, t in f.nested.items()}
+    parsed[f.time_field] = parse_event_time(F.col(f.time_field))
+    rows = materialize(rows, parsed) if parse_once else rows.withColumns(parsed)
+    rows = with_calendar(rows, f.time_field)
+    rows = with_ingestion_stamp(rows, fixed_stamp)
+    payload = [fld.name for fld in f.schema.fields]
+    return rows.select("key", *payload, *CALENDAR, STAMP, *(keep or []))
+
+
 def ingest(
     df: DataFrame,
     feed_name: str,
     fixed_stamp: dt.datetime | str | None = None,
     keep: list[str] | None = None,
+    parse_once: bool = False,
 ) -> DataFrame:
     """Topic records of ``feed_name`` to typed event-table rows.
 
     Columns: ``key``, the payload fields in schema order (embedded JSON parsed, event
     time a timestamp), ``fs_year`` .. ``fs_minute`` and ``fs_ingestion_timestamp``, then
-    any ``keep`` envelope columns.
+    any ``keep`` envelope columns.  Pass ``parse_once=True`` when the rows are filtered
+    on payload fields afterwards, so the filters do not parse the JSON again.
     """
-    f = feed(feed_name)
-    rows = decode_payload(df, f, keep=keep)
-    rows = decode_nested(rows, f)
-    rows = with_event_time(rows, f.time_field)
-    rows = with_calendar(rows, f.time_field)
-    rows = with_ingestion_stamp(rows, fixed_stamp)
-    payload = [fld.name for fld in f.schema.fields]
-    return rows.select("key", *payload, *CALENDAR, STAMP, *(keep or []))
+    rows = decode_payload(df, feed_name, keep=keep, parse_once=parse_once)
+    return type_payload(rows, feed_name, fixed_stamp, keep, parse_once=parse_once)
 
 
 # Quarantine reasons, in the order they are tested.

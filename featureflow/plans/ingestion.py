@@ -20,8 +20,10 @@ from featureflow.operators.ingest import (
     decode_nested,
     decode_payload as decode_fields,
     ingest,
+    materialize,
     order_rejection_reason,
     payload_struct,
+    type_payload,
     with_ingestion_stamp,
 )
 from featureflow.plans.common import JSON_ALL_FIELDS, nested_as_json, output_dir
@@ -280,15 +282,17 @@ def validate_order_messages(
     f = feed("order-events")
     stream = topic_stream(spark, tables_dir, "order-events", max_files_per_trigger)
     text = F.col("value").cast("string")
-    parsed = payload_struct(text, f)
-    checked = stream.withColumn("_reason", order_rejection_reason(text, parsed, parse_event_time(parsed[f.time_field])))
-    good = ingest(checked.where(F.col("_reason").isNull()), "order-events", fixed_stamp)
+    base = materialize(
+        stream.select("partition", "offset", F.col("key").cast("string").alias("key"), text.alias("value")),
+        {"_payload": payload_struct(F.col("value"), f)},
+    )
+    parsed = F.col("_payload")
+    checked = materialize(
+        base, {"_reason": order_rejection_reason(F.col("value"), parsed, parse_event_time(parsed[f.time_field]))}
+    )
+    good = type_payload(checked.where(F.col("_reason").isNull()).select("key", "_payload.*"), "order-events", fixed_stamp)
     bad = checked.where(F.col("_reason").isNotNull()).select(
-        "partition",
-        "offset",
-        F.col("key").cast("string").alias("key"),
-        text.alias("value"),
-        F.col("_reason").alias("reason"),
+        "partition", "offset", "key", "value", F.col("_reason").alias("reason")
     )
     events = output_dir(spark, table, "events-order-events")
     held = output_dir(spark, quarantine, "quarantine-order-events")
