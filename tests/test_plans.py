@@ -63,3 +63,14 @@ def test_stream_ingestion_is_projection_only(spark):
     rows = ingest(topic_stream(spark, tables_dir("sf0.001"), "order-events"), "order-events")
     plan = rows._jdf.queryExecution().analyzed().toString()
     assert "Aggregate" not in plan and "Join" not in plan and "Repartition" not in plan
+
+
+def test_filters_on_payload_fields_do_not_parse_json_again(spark):
+    from featureflow.plans.orders import feed_rows
+
+    rows = feed_rows(spark, tables_dir("sf0.001"), "order-events").where(
+        "customer_id IS NOT NULL AND order_id IS NOT NULL AND order_total_amount > 0"
+    )
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    parses = [line for line in plan.splitlines() if "from_json(" in line]
+    assert parses and not any("Filter" in line for line in parses)
