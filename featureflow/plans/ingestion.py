@@ -182,6 +182,29 @@ def read_event_table(spark: SparkSession, path: str, schema) -> DataFrame:
     return nested_as_json(stored.select(*schema.names))
 
 
+def ingested_sql(feed_name: str) -> str:
+    """DuckDB SQL of an ingested event table, without the processing-time stamp column."""
+    f = feed(feed_name)
+    t = f.time_field
+    cols = ", ".join(
+        ["key"] + [f"_u AT TIME ZONE 'UTC' AS {x.name}" if x.name == t else x.name for x in f.schema.fields]
+    )
+    return f"""
+WITH r AS ({payload_sql(feed_name, TOPIC_TABLES[feed_name])}), u AS (SELECT *, {utc_time(t)} AS _u FROM r)
+SELECT {cols},
+       CAST(year(_u) AS INTEGER) AS fs_year, CAST(month(_u) AS INTEGER) AS fs_month,
+       CAST(day(_u) AS INTEGER) AS fs_day, CAST(hour(_u) AS INTEGER) AS fs_hour,
+       CAST(minute(_u) AS INTEGER) AS fs_minute
+FROM u
+"""
+
+
+INGEST_ORDERS_SQL = ingested_sql("order-events")
+INGEST_ORDER_STATUSES_SQL = ingested_sql("order-status-events")
+INGEST_RESTAURANTS_SQL = ingested_sql("restaurant-events")
+INGEST_CONSUMERS_SQL = ingested_sql("consumer-events")
+
+
 def ingest_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order records to the typed order event table."""
     return ingest_feed(spark, tables_dir, "order-events")
