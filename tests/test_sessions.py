@@ -1,6 +1,6 @@
 import datetime as dt
 
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from featureflow.operators.sessions import sessions
@@ -11,7 +11,7 @@ T0 = dt.datetime(2024, 1, 1)
 def brute_force(rows, gap):
     out = []
     for key in {r[0] for r in rows}:
-        times = sorted((r[1], r[2]) for r in rows if r[0] == key and r[1] is not None)
+        times = sorted(((r[1], r[2]) for r in rows if r[0] == key and r[1] is not None), key=lambda x: x[0])
         current = None
         for t, a in times:
             if current and t - current["last"] < gap:
@@ -40,6 +40,7 @@ events = st.lists(
 
 @settings(max_examples=15, deadline=None)
 @given(events)
+@example([("b", 0, None), ("b", 0, 1.0)])
 def test_sessions_match_a_sequential_scan(spark, rows):
     data = [(k, None if s is None else T0 + dt.timedelta(seconds=s), a) for k, s, a in rows]
     df = spark.createDataFrame(data, "k string, t timestamp, a double")
