@@ -43,7 +43,9 @@ def _field(name: str, sql_type: str) -> str:
 def payload_sql(feed_name: str, table: str, envelope: str = "") -> str:
     """One row per record of ``table``: ``key``, the payload fields, then ``envelope`` columns."""
     f = feed(feed_name)
-    fields = ", ".join(_field(x.name, "DOUBLE" if x.dataType.simpleString() == "double" else "VARCHAR") for x in f.schema.fields)
+    fields = ", ".join(
+        _field(x.name, "DOUBLE" if x.dataType.simpleString() == "double" else "VARCHAR") for x in f.schema.fields
+    )
     extra = f", {envelope}" if envelope else ""
     return (
         f"SELECT decode(key) AS key, {fields}{extra} FROM ("

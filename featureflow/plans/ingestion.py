@@ -313,7 +313,8 @@ def validate_order_messages(
     checked = materialize(
         base, {"_reason": order_rejection_reason(F.col("value"), parsed, parse_event_time(parsed[f.time_field]))}
     )
-    good = type_payload(checked.where(F.col("_reason").isNull()).select("key", "_payload.*"), "order-events", fixed_stamp)
+    valid = checked.where(F.col("_reason").isNull()).select("key", "_payload.*")
+    good = type_payload(valid, "order-events", fixed_stamp)
     bad = checked.where(F.col("_reason").isNotNull()).select(
         "partition", "offset", "key", "value", F.col("_reason").alias("reason")
     )

@@ -66,7 +66,10 @@ def since_sql(days: int, as_of: dt.date = AS_OF) -> str:
     return f"d >= DATE '{as_of - dt.timedelta(days=days - 1)}'"
 
 
-_STAMP_SQL = f"CAST({AS_OF.year} AS INTEGER) AS year, CAST({AS_OF.month} AS INTEGER) AS month, CAST({AS_OF.day} AS INTEGER) AS day"
+_STAMP_SQL = (
+    f"CAST({AS_OF.year} AS INTEGER) AS year, CAST({AS_OF.month} AS INTEGER) AS month, "
+    f"CAST({AS_OF.day} AS INTEGER) AS day"
+)
 
 
 def order_features(

@@ -52,7 +52,9 @@ def run_available(writer: DataStreamWriter, timeout_s: float = DEFAULT_TIMEOUT_S
     return query
 
 
-def run_available_together(writers: list[DataStreamWriter], timeout_s: float = DEFAULT_TIMEOUT_S) -> list[StreamingQuery]:
+def run_available_together(
+    writers: list[DataStreamWriter], timeout_s: float = DEFAULT_TIMEOUT_S
+) -> list[StreamingQuery]:
     """Start several available-now queries at once and wait until all have finished."""
     queries = [w.trigger(availableNow=True).start() for w in writers]
     deadline = time.monotonic() + timeout_s
