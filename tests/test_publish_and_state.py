@@ -1,4 +1,5 @@
 import datetime as dt
+import pathlib
 import uuid
 
 import pytest
@@ -123,3 +124,27 @@ def test_upsert_skips_a_snapshot_left_by_a_failed_write(spark, scratch):
     state = upsert_latest(spark, spark.createDataFrame([("b", "y", t, 1, t)], schema), scratch, "id", order, cols)
     assert sorted(r.id for r in state.collect()) == ["a", "b"]
     assert sorted(r.id for r in read_state(spark, scratch).collect()) == ["a", "b"]
+
+
+def test_rerunning_a_snapshot_date_replaces_it(spark, scratch):
+    d = tables_dir("sf0.001")
+    first = offline_jobs.offline_order_features(spark, d, snapshots=scratch).count()
+    again = offline_jobs.offline_order_features(spark, d, snapshots=scratch).count()
+    assert first == again == spark.read.parquet(scratch).count()
+    assert {p.name for p in pathlib.Path(scratch).iterdir() if p.is_dir()} == {"year=2025"}
+
+
+def test_history_dedupe_is_idempotent_and_laid_out_by_day(spark, scratch):
+    import glob
+
+    from featureflow.operators.orders import first_landed
+    from featureflow.plans import history as history_jobs
+
+    d = tables_dir("odd")
+    once = history_jobs.dedupe_order_history(spark, d, target=f"{scratch}/once")
+    assert glob.glob(f"{scratch}/once/fs_year=*/fs_month=*/fs_day=*")
+    stored = spark.read.parquet(f"{scratch}/once")
+    twice = first_landed(stored).select(*stored.columns)
+    assert twice.exceptAll(stored.select(*stored.columns)).count() == 0
+    assert stored.select(*stored.columns).exceptAll(twice).count() == 0
+    assert once.count() == stored.count()
