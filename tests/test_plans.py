@@ -74,3 +74,8 @@ def test_filters_on_payload_fields_do_not_parse_json_again(spark):
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     parses = [line for line in plan.splitlines() if "from_json(" in line]
     assert parses and not any("Filter" in line for line in parses)
+
+
+def test_seven_periods_come_from_one_read_and_one_shuffle(spark):
+    plan = offline.multi_period_features(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 1
