@@ -79,3 +79,11 @@ def test_filters_on_payload_fields_do_not_parse_json_again(spark):
 def test_seven_periods_come_from_one_read_and_one_shuffle(spark):
     plan = offline.multi_period_features(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1 and plan.count("Exchange") == 1
+
+
+def test_sessions_shuffle_the_rows_once(spark):
+    df = history.session_features(spark, tables_dir("sf0.001"))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("== Final Plan ==")[1].split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 1 and "ReusedExchange" in final
