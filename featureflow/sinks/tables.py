@@ -25,8 +25,9 @@ def claim_table(spark, path: str, checkpoint: str) -> None:
     """Make the streaming query with ``checkpoint`` the only writer of table ``path``.
 
     The first writer leaves a hidden ``_writer`` file naming its checkpoint; a query
-    with another checkpoint is refused, because a file sink's readers only see what
-    its own commit log lists.
+    with another checkpoint is refused.  A file sink's readers only see what its own
+    commit log lists, and a second query would number its batches from zero again, so
+    the sink would skip them as already written.
     """
     marker = f"{path}/{_OWNER}"
     owner = read_text(spark, marker)

@@ -223,3 +223,17 @@ def test_idle_totals_restart_on_the_processing_clock(spark, scratch):
     run()
     c = spark.read.parquet(f"{scratch}/log").where("key = 'c'").orderBy("batch_id").collect()
     assert [r.features["order-total-order-sum-1d"] for r in c] == [10.0, 7.0]
+
+
+def test_a_changed_feature_query_needs_its_own_table(spark, scratch):
+    src = land_files(spark, [_rows(spark, [1, 30])], f"{scratch}/in")
+    schema = spark.createDataFrame([], SCHEMA).schema
+
+    def windows(feats):
+        stream = read_table_stream(spark, src, schema=schema)
+        return sliding_window_features(stream, "k", "ts", "5 seconds", None, "10 seconds", feats)
+
+    run_available(feature_stream_writer(windows([CustomFeature("n", "count(1)")]), f"{scratch}/t", f"{scratch}/c1"))
+    with pytest.raises(RuntimeError):
+        feature_stream_writer(windows([CustomFeature("s", "sum(v)")]), f"{scratch}/t", f"{scratch}/c2")
+    assert read_merged(spark, f"{scratch}/t").count() == 1
