@@ -1,12 +1,11 @@
-"""Encoding texts as SentencePiece tokens, and decoding them, with giant texts split over tasks.
-
-A text's encoding is the segmentation into pieces with the highest sum of scores, as in a
-unigram model; a character that no piece covers becomes its UTF-8 bytes.  For the path
-through a chunk it only matters how many of its first characters an earlier piece already
-took, and how many characters its last piece takes from the next chunk.  So a chunk yields a
-matrix of best scores between those two states.  Such matrices combine associatively, with
-maximum for sum and sum for product; once the states at all cuts are known, each chunk is
-segmented on its own.
+"""Encoding texts as SentencePiece (BPE) tokens, and decoding them, with giant texts split over tasks.
+
+A sequence of pieces is the encoding of its text exactly if every two neighbours in it are
+the encoding of theirs.  So what a chunk of a text adds only depends on the piece that lies
+across its first cut, and on the one across its last.  Each chunk yields a matrix between
+those two states: 0 where pieces that fit lead from one to the other, minus infinity
+elsewhere.  Such matrices combine associatively, with maximum for sum and sum for product;
+once the states at all cuts are known, each chunk is encoded on its own.
 """
 
 from __future__ import annotations
@@ -25,67 +24,58 @@ from pyspark.sql import functions as F
 from featureflow.llm.common import read_table, stored
 
 MODEL_FILE = "piece_bpe_32k.model"
-CHUNK_CHARS = 1 << 15
+CHUNK_CHARS = 1 << 16
 CACHED_UNITS = 400_000
 _NEVER = float("-inf")
+_SPACE = "▁"
 
 
 class Pieces(dict):
     """The pieces of a model, and as a mapping the encoded ids (int32 bytes) of text units.
 
     A unit is a run of spaces with the word after it.  No piece has a space after another
-    character, so the best segmentation of a text is that of its units.
+    character, so a text is encoded unit by unit.  The ids are those of SentencePiece, for
+    models that leave texts as they are; only the character U+2581, by which pieces show a
+    space, is encoded as bytes, so that decoding gives it back.
     """
 
     def __init__(self, model: bytes):
         super().__init__()
-        reader = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.reader = reader = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(reader.get_piece_size())
         names = [reader.id_to_piece(i) for i in ids]
-        self.bytes_ids = [reader.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         plain = [i for i in ids if not (reader.is_byte(i) or reader.is_control(i) or reader.is_unknown(i))]
-        self.pieces = {names[i].replace("▁", " "): (reader.get_score(i), i) for i in plain}
+        self.pieces = {names[i].replace(_SPACE, " "): i for i in plain}
         if any(re.search("[^ ] ", piece) for piece in self.pieces):
             raise ValueError("pieces that reach into the next word are not supported")
         self.longest = max(map(len, self.pieces), default=1)
-        self.fallback = min((s for s, _ in self.pieces.values()), default=0.0) - 10
+        # Pieces never reach over a character that none of them has.
+        letters = set("".join(self.pieces))
+        self.barrier = next(c for c in map(chr, range(10, 0xD800)) if c not in letters and c != _SPACE)
+        self.skipped = len(reader.encode(self.barrier))
         self.texts = [b""] * len(names)
-        for piece, (_, i) in self.pieces.items():
+        for piece, i in self.pieces.items():
             self.texts[i] = piece.encode()
-        for b, i in enumerate(self.bytes_ids):
+        self.byte_ids = [reader.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        for b, i in enumerate(self.byte_ids):
             self.texts[i] = bytes([b])
+        self.mark = np.array([self.byte_ids[b] for b in _SPACE.encode()], np.int32).tobytes()
+        self.states = [(a, b) for a in range(1, self.longest + 1) for b in range(self.longest + 1 - a)]
+        self.fits = lru_cache(maxsize=1 << 18)(self._fits)
 
     def __missing__(self, unit: str) -> bytes:
         if len(self) >= CACHED_UNITS:
             self.clear()
-        ids = np.array(self.segment(unit)[1], np.int32).tobytes()
+        if _SPACE in unit:
+            ids = self.mark.join(self[part] if part else b"" for part in unit.split(_SPACE))
+        elif unit[0] == " ":
+            ids = np.array(self.reader.encode(unit[1:]) if unit != " " else [self.pieces[" "]], np.int32).tobytes()
+        else:
+            ids = np.array(self.reader.encode(self.barrier + unit)[self.skipped :], np.int32).tobytes()
         if len(unit) <= 64:
             self[unit] = ids
         return ids
 
-    def segment(self, unit: str) -> tuple[float, list[int]]:
-        """The highest score of a unit and its token ids."""
-        pieces, longest, n = self.pieces, self.longest, len(unit)
-        best, start = [0.0] + [_NEVER] * n, [0] * (n + 1)
-        for i in range(n):
-            base = best[i]
-            for j in range(i + 1, min(i + longest, n) + 1):
-                found = pieces.get(unit[i:j])
-                if found:
-                    score = base + found[0]
-                elif j == i + 1:
-                    score = base + self.fallback
-                else:
-                    continue
-                if score > best[j]:
-                    best[j], start[j] = score, i
-        ids, j = [], n
-        while j:
-            part = unit[start[j] : j]
-            ids += [pieces[part][1]] if part in pieces else [self.bytes_ids[b] for b in reversed(part.encode())]
-            j = start[j]
-        return best[n], ids[::-1]
-
     def encode_span(self, text: str) -> bytes:
         """The ids of a text as it stands, without the space that starts a document."""
         return b"".join(map(self.__getitem__, re.findall(" *[^ ]+| +", text)))
@@ -102,20 +92,63 @@ class Pieces(dict):
         """The text that ``ids`` stand for."""
         return b"".join(map(self.texts.__getitem__, ids.tolist()))[1:].decode("utf-8", "replace")
 
-    def transfer(self, text: str, size: int) -> np.ndarray:
-        """Best scores over the first ``size`` characters of ``text``, from each entry to each exit.
+    def _fits(self, first: str, second: str) -> bool:
+        """Whether two pieces (or characters without one) can be neighbours; an empty first one starts the text."""
+        if second not in self.pieces:
+            return True
+        if first not in self.pieces:
+            first = ""
+        own = [self.pieces[x] for x in (first, second) if x]
+        return np.frombuffer(self[first + second], np.int32).tolist() == own
 
-        ``text`` goes on for up to a piece's length, as the last piece may end there.
+    def transfer(self, text: str, start: int, end: int, last: bool) -> np.ndarray:
+        """The matrix of the chunk text[start:end]; rows are states at ``start``, columns those at ``end``.
+
+        State (a, b) is a piece from a characters before a cut to b after it.  A text's start
+        and end count as the first state.  ``text`` reaches over both cuts by a piece's length.
         """
-        wide, longest = self.longest, self.longest
-        best = np.full((size + wide, wide), _NEVER)
-        best[range(wide), range(wide)] = 0.0
-        for i in range(size):
-            for j in range(i + 1, min(i + longest, len(text)) + 1):
-                found = self.pieces.get(text[i:j])
-                if found or j == i + 1:
-                    np.maximum(best[j], best[i] + (found[0] if found else self.fallback), out=best[j])
-        return best[size:].T.copy()
+        n, ends = len(text), {}
+
+        def is_piece(i: int, j: int) -> bool:
+            return text[i:j] in self.pieces or j == i + 1
+
+        def break_at(i: int) -> bool:
+            return text[i] == " " != text[i - 1]
+
+        if start == 0:
+            ends[0] = {0: 1}
+        else:
+            for row, (a, b) in enumerate(self.states):
+                if a <= start and start + b <= n and is_piece(start - a, start + b):
+                    ends.setdefault(start + b, {})[start - a] = 1 << row
+        # Words are encoded alone: past the first break only the way from the last one matters.
+        breaks = (i for i in range(max(start, 1) + self.longest, end) if break_at(i))
+        first = next(breaks, None)
+        final = next((i for i in range(end - 1, first or end, -1) if break_at(i)), None) if first else None
+        found = np.full((len(self.states), len(self.states)), _NEVER, np.float16)
+        column = {s: i for i, s in enumerate(self.states)}
+        at = start
+        while at <= end:
+            if at == first and final:
+                ends = {final: {final: sum({1 << r for m in ends.get(at, {}).values() for r in _bits(m)})}}
+                at = final
+            for begun, rows in ends.pop(at, {}).items():
+                if at == end:
+                    if last or begun < end:
+                        found[_bits(rows), 0 if last else column[end - begun, 0]] = 0
+                    continue
+                for j in range(at + 1, min(at + self.longest, n) + 1):
+                    if is_piece(at, j) and self.fits(text[begun:at], text[at:j]):
+                        if j <= end:
+                            ends.setdefault(j, {})[at] = ends.get(j, {}).get(at, 0) | rows
+                        elif not last:
+                            found[_bits(rows), column[end - at, j - end]] = 0
+            at += 1
+        return found
+
+
+def _bits(mask: int) -> list[int]:
+    return [i for i in range(mask.bit_length()) if mask >> i & 1]
 
 
 @lru_cache(maxsize=2)
@@ -129,7 +162,7 @@ def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def entry_states(matrices: np.ndarray) -> np.ndarray:
-    """The state at the start of each chunk, and at the end, on the best path through all.
+    """The state at each cut, with the text's start and end, on the path through all chunks.
 
     Pairs are combined until one matrix is left; its ends are both 0, and going back down
     fixes the state between the two parts of every pair.
@@ -175,24 +208,31 @@ def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
 
     longest = _pieces(model).longest
     text = F.concat(F.lit(" "), "text")
-    chunk = F.explode(F.sequence(F.lit(0), F.expr(f"cast(char_length(text) div {chunk_chars} as int)"))).alias("chunk")
     row = F.monotonically_increasing_id().alias("row")  # fixed by the table that is stored next
-    chunks = rows.where(giant).select("doc_id", row, text.alias("text")).select("*", chunk)
-    size = F.least(F.lit(chunk_chars), F.char_length("text") - F.col("chunk") * chunk_chars)
-    part = F.substring("text", F.col("chunk") * chunk_chars + 1, F.lit(chunk_chars + longest))
-    chunks = stored(chunks.select("doc_id", "row", "chunk", part.alias("text"), size.alias("size")), "text-chunks")
+    chunk = F.explode(F.sequence(F.lit(0), F.expr(f"cast((char_length(text) - 1) div {chunk_chars} as int)"))).alias("chunk")
+    start = F.col("chunk") * chunk_chars
+    before = F.least(start, F.lit(longest))
+    chunks = rows.where(giant).select("doc_id", row, text.alias("text")).select("*", chunk).select(
+        "doc_id", "row", "chunk", before.alias("start"),
+        (before + F.least(F.lit(chunk_chars), F.char_length("text") - start)).alias("end"),
+        (start + chunk_chars >= F.char_length("text")).alias("last"),
+        F.substring("text", start - before + 1, before + chunk_chars + longest).alias("text"),
+    )
+    chunks = stored(chunks, "text-chunks")
 
     @F.arrow_udf("binary")
-    def transfers(texts: pa.Array, sizes: pa.Array) -> pa.Array:
-        pieces = _pieces(model)
-        return pa.array([pieces.transfer(t.as_py(), n.as_py()).tobytes() for t, n in zip(texts, sizes)], pa.binary())
+    def transfers(texts: pa.Array, starts: pa.Array, ends: pa.Array, last: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), starts.to_pylist(), ends.to_pylist(), last.to_pylist())
+        return pa.array([_pieces(model).transfer(*r).tobytes() for r in rows], pa.binary())
 
     def cuts(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("chunk")
-        states = entry_states(np.stack([np.frombuffer(m).reshape(longest, longest) for m in pdf["scores"]]))
-        return pd.DataFrame({"row": pdf["row"], "chunk": pdf["chunk"], "entry": states[:-1], "leave": states[1:]})
+        pdf, states = pdf.sort_values("chunk"), _pieces(model).states
+        way = entry_states(np.stack([np.frombuffer(m, np.float16).reshape(len(states), -1) for m in pdf["scores"]]))
+        # A piece across a cut belongs to the chunk that it starts in.
+        after = [0, *(states[i][1] for i in way[1:-1]), 0]
+        return pd.DataFrame({"row": pdf["row"], "chunk": pdf["chunk"], "entry": after[:-1], "leave": after[1:]})
 
-    scores = chunks.select("row", "chunk", transfers("text", "size").alias("scores"))
+    scores = chunks.select("row", "chunk", transfers("text", "start", "end", "last").alias("scores"))
     states = scores.groupBy("row").applyInPandas(cuts, "row long, chunk int, entry int, leave int")
 
     @F.arrow_udf("array<int>")
@@ -200,7 +240,8 @@ def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
         pieces = _pieces(model)
         return _as_lists([pieces.encode_span(t.as_py()) for t in texts])
 
-    own = F.substring("text", F.col("entry") + 1, F.col("size") + F.col("leave") - F.col("entry"))
+    first = F.col("start") + F.col("entry")
+    own = F.substring("text", first + 1, F.col("end") + F.col("leave") - first)
     pieces = chunks.join(states, ["row", "chunk"]).select("row", "doc_id", "chunk", spans(own).alias("ids"))
     joined = F.sort_array(F.collect_list(F.struct("chunk", "ids")))
     long = pieces.groupBy("row", "doc_id").agg(F.flatten(F.transform(joined, lambda x: x["ids"])).alias("token_ids"))
