@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -25,16 +26,16 @@ from featureflow.llm.common import read_table, stored
 
 MODEL_FILE = "piece_bpe_32k.model"
 CHUNK_CHARS = 1 << 16
-CACHED_UNITS = 400_000
+CACHED_WORDS = 600_000
+TOGETHER_CHARS = 1 << 21
 _NEVER = float("-inf")
 _SPACE = "▁"
 
 
 class Pieces(dict):
-    """The pieces of a model, and as a mapping the encoded ids (int32 bytes) of text units.
+    """The pieces of a model, and as a mapping the encoded ids (int32 bytes) of words after one space.
 
-    A unit is a run of spaces with the word after it.  No piece has a space after another
-    character, so a text is encoded unit by unit.  The ids are those of SentencePiece, for
+    No piece has a space after another character, so a text is encoded word by word.  The ids are those of SentencePiece, for
     models that leave texts as they are; only the character U+2581, by which pieces show a
     space, is encoded as bytes, so that decoding gives it back.
     """
@@ -59,34 +60,48 @@ class Pieces(dict):
         self.byte_ids = [reader.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         for b, i in enumerate(self.byte_ids):
             self.texts[i] = bytes([b])
-        self.mark = np.array([self.byte_ids[b] for b in _SPACE.encode()], np.int32).tobytes()
+        self.mark = _packed([self.byte_ids[b] for b in _SPACE.encode()])
         self.states = [(a, b) for a in range(1, self.longest + 1) for b in range(self.longest + 1 - a)]
         self.fits = lru_cache(maxsize=1 << 18)(self._fits)
 
-    def __missing__(self, unit: str) -> bytes:
-        if len(self) >= CACHED_UNITS:
-            self.clear()
+    def __missing__(self, word: str) -> bytes:
+        return self.encode_unit(" " + word)
+
+    def encode_unit(self, unit: str) -> bytes:
+        """The ids of a text that spaces only start, if at all."""
         if _SPACE in unit:
-            ids = self.mark.join(self[part] if part else b"" for part in unit.split(_SPACE))
-        elif unit[0] == " ":
-            ids = np.array(self.reader.encode(unit[1:]) if unit != " " else [self.pieces[" "]], np.int32).tobytes()
-        else:
-            ids = np.array(self.reader.encode(self.barrier + unit)[self.skipped :], np.int32).tobytes()
-        if len(unit) <= 64:
-            self[unit] = ids
-        return ids
+            return self.mark.join(self.encode_unit(part) if part else b"" for part in unit.split(_SPACE))
+        if unit == " ":
+            return _packed([self.pieces[unit]])
+        if unit[0] == " ":
+            return _packed(self.reader.encode(unit[1:]))
+        return _packed(self.reader.encode(self.barrier + unit)[self.skipped :])
+
+    def learn(self, words: set[str]) -> None:
+        """Keep the ids of ``words``, encoding the new ones in one call."""
+        if len(self) + len(words) > CACHED_WORDS:
+            self.clear()
+        new = [w for w in words - self.keys() if w and len(w) <= 64 and _SPACE not in w]
+        self.update(zip(new, map(_packed, self.reader.encode(new, num_threads=1))))
 
     def encode_span(self, text: str) -> bytes:
         """The ids of a text as it stands, without the space that starts a document."""
-        return b"".join(map(self.__getitem__, re.findall(" *[^ ]+| +", text)))
-
-    def encode(self, text: str | None) -> bytes:
-        """A document's ids as int32 bytes; none for a NULL or empty text."""
-        if not text:
-            return b""
-        if "  " in text or text[-1] == " " or text[0] == " ":
-            return self.encode_span(" " + text)
-        return b"".join(map(self.__getitem__, map(" ".__add__, text.split(" "))))
+        return b"".join(map(self.encode_unit, re.findall(" *[^ ]+| +", text)))
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Each document's ids as int32 bytes; none for a NULL or empty text."""
+        found, at = [], 0
+        while at < len(texts):
+            group, size = [], 0
+            while at < len(texts) and size < TOGETHER_CHARS:
+                group.append(texts[at] or "")
+                size, at = size + len(group[-1]), at + 1
+            split = [text.split(" ") for text in group]
+            self.learn(set().union(*split))
+            for text, words in zip(group, split):
+                # Spaces side by side may form a piece; an empty word shows them.
+                found.append(b"".join(map(self.__getitem__, words)) if all(words) else text and self.encode_span(" " + text) or b"")
+        return found
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` stand for."""
@@ -99,7 +114,7 @@ class Pieces(dict):
         if first not in self.pieces:
             first = ""
         own = [self.pieces[x] for x in (first, second) if x]
-        return np.frombuffer(self[first + second], np.int32).tolist() == own
+        return self.encode_unit(first + second) == _packed(own)
 
     def transfer(self, text: str, start: int, end: int, last: bool) -> np.ndarray:
         """The matrix of the chunk text[start:end]; rows are states at ``start``, columns those at ``end``.
@@ -147,6 +162,10 @@ class Pieces(dict):
         return found
 
 
+def _packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
 def _bits(mask: int) -> list[int]:
     return [i for i in range(mask.bit_length()) if mask >> i & 1]
 
@@ -201,8 +220,7 @@ def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
 
     @F.arrow_udf("array<int>")
     def whole(texts: pa.Array) -> pa.Array:
-        pieces = _pieces(model)
-        return _as_lists([pieces.encode(t.as_py()) for t in texts])
+        return _as_lists(_pieces(model).encode(texts.to_pylist()))
 
     short = rows.where(~giant).select("doc_id", whole("text").alias("token_ids"))
 
