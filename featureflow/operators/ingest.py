@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from featureflow.functions.feeds import Feed, feed
 from featureflow.functions.time import instant, parse_event_time, utc_calendar
@@ -28,7 +29,19 @@ def decode_envelope(df: DataFrame) -> DataFrame:
 
 def payload_struct(value: Column, f: Feed) -> Column:
     """The record value parsed by the feed's schema (NULL fields when unreadable)."""
-    return F.from_json(value.cast("string"), f.schema)
+    return one_json_value(value.cast("string"), f.schema)
+
+
+def one_json_value(text: Column, kind: T.DataType) -> Column:
+    """``text`` parsed as exactly one JSON value of ``kind``, else NULL.
+
+    Spark's parser stops after the first value, so trailing text and further values would
+    pass.  As the only element of an array they don't.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(kind), strict)
+    # The one-element array around it makes sure that the text is parsed once.
+    return F.get(F.get(F.filter(F.array(values), lambda v: F.size(v) == 1), F.lit(0)), F.lit(0))
 
 
 def materialize(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
@@ -66,7 +79,7 @@ def decode_nested(df: DataFrame, f: Feed | str) -> DataFrame:
     f = feed(f) if isinstance(f, str) else f
     if not f.nested:
         return df
-    return df.withColumns({c: F.from_json(F.col(c), t) for c, t in f.nested.items()})
+    return df.withColumns({c: one_json_value(F.col(c), t) for c, t in f.nested.items()})
 
 
 def with_event_time(df: DataFrame, column: str) -> DataFrame:
@@ -94,7 +107,7 @@ def type_payload(
 ) -> DataFrame:
     """Decoded payload rows to event-table rows: nested JSON, event time, calendar, stamp."""
     f = feed(feed_name)
-    parsed = {c: F.from_json(F.col(c), t) for c, t in f.nested.items()}
+    parsed = {c: one_json_value(F.col(c), t) for c, t in f.nested.items()}
     parsed[f.time_field] = parse_event_time(F.col(f.time_field))
     rows = materialize(rows, parsed) if parse_once else rows.withColumns(parsed)
     rows = with_calendar(rows, f.time_field)
@@ -131,9 +144,8 @@ def order_rejection_reason(value: Column, parsed: Column, created_at: Column) ->
     ``value`` is the record text, ``parsed`` the payload struct and ``created_at`` the
     parsed event time.  A record is unreadable unless its text is one JSON object.
     """
-    readable = F.json_object_keys(value).isNotNull()
     return (
-        F.when(value.isNull() | ~F.coalesce(readable, F.lit(False)), "unreadable")
+        F.when(value.isNull() | parsed.isNull(), "unreadable")
         .when(created_at.isNull(), "no_time")
         .when(parsed["customer_id"].isNull(), "no_customer")
         .when(parsed["order_total_amount"].isNull(), "no_amount")

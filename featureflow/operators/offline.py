@@ -48,6 +48,7 @@ def history_range(
 
     NULL times are excluded.  ``partition_cols`` (year, month, day) names the table's
     day partitions; they are only used to skip partitions that cannot hold the range.
+    Partitions with a NULL value are always read.
     """
     start = as_date(start)
     end = as_date(end) if end is not None else None
@@ -69,7 +70,7 @@ def history_range(
         pcond = pday > F.lit(start)
         if end is not None:
             pcond &= pday <= F.lit(end)
-        out = out.where(pcond)
+        out = out.where(pcond | pday.isNull())
     return out
 
 

@@ -102,7 +102,7 @@ def offline_order_features(
     as_of = as_date(as_of)
     df, parts = history(spark, tables_dir)
     out = output_dir(spark, snapshots, "offline-order-features")
-    write_snapshot(order_features(df, as_of, start, partition_cols=parts), out)
+    write_snapshot(order_features(df, as_of, start, partition_cols=parts), out, dates=[as_of])
     return read_snapshot(spark, out, as_of)
 
 

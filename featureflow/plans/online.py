@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureflow.functions.features import CustomFeature
+from featureflow.functions.features import CustomFeature, Feature, Op
 from featureflow.operators.offline import keyed_projection
 from featureflow.plans.common import nested_as_json, output_dir
 from featureflow.plans.history import SLIDE, WINDOW, WINDOW_FEATURES
@@ -31,12 +31,8 @@ AMOUNT = "order_total_amount"
 
 # The online order features of the original job; the names keep "1h" whatever the window.
 ONLINE_ORDER_FEATURES = [
-    CustomFeature("customer-count-1h", "COUNT(customer_id)"),
-    CustomFeature("total-amount-sum-1h", f"SUM(CAST({AMOUNT} AS DOUBLE))"),
-    CustomFeature("total-amount-mean-1h", f"MEAN(CAST({AMOUNT} AS DOUBLE))"),
-    CustomFeature("total-amount-min-1h", f"MIN(CAST({AMOUNT} AS DOUBLE))"),
-    CustomFeature("total-amount-max-1h", f"MAX(CAST({AMOUNT} AS DOUBLE))"),
-    CustomFeature("total-amount-avg-1h", f"AVG(CAST({AMOUNT} AS DOUBLE))"),
+    CustomFeature("customer-count-1h", "count(customer_id)"),
+    *(Feature(f"total-amount-{op.value}-1h", AMOUNT, op) for op in (Op.SUM, Op.MEAN, Op.MIN, Op.MAX, Op.AVG)),
 ]
 
 

@@ -7,12 +7,14 @@ readers see only committed batches.  Each query keeps its own checkpoint.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from featureflow.sources.tables import create_text, read_text
+from featureflow.sources.tables import create_text, file_names, read_text
 
 EVENT_PARTITIONS = ["fs_year", "fs_month", "fs_day"]
 SNAPSHOT_PARTITIONS = ["year", "month", "day"]
@@ -106,13 +108,21 @@ def write_snapshot(
     fmt: str = "parquet",
     mode: str = "replace",
     partition_cols: Sequence[str] = SNAPSHOT_PARTITIONS,
+    dates: Sequence[dt.date] = (),
 ) -> None:
     """Write feature snapshots partitioned by as-of date.
 
     ``mode="replace"`` overwrites only the dates present in ``df`` and leaves every
     other date as it was, so re-running a date never duplicates it.  ``mode="append"``
-    adds rows, as the original feature store did.
+    adds rows, as the original feature store did.  ``dates`` are the as-of dates being
+    replaced: one that has no rows in ``df`` ends up with an empty partition, not with
+    the rows of an earlier run.
     """
+    spark = df.sparkSession
+    folders = [
+        "/".join([path, *(f"{c}={v}" for c, v in zip(partition_cols, (d.year, d.month, d.day)))]) for d in dates
+    ]
+    before = [file_names(spark, folder) for folder in folders]
     writer = rebalanced(df, partition_cols).write.format(fmt).partitionBy(*partition_cols)
     if mode == "replace":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -121,6 +131,11 @@ def write_snapshot(
     else:
         raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
     writer.save(path)
+    if mode == "replace":
+        schema = T.StructType([f for f in df.schema if f.name not in partition_cols])
+        for folder, files in zip(folders, before):
+            if file_names(spark, folder) == files:  # no rows came for this date
+                spark.createDataFrame([], schema).write.format(fmt).mode("overwrite").save(folder)
 
 
 def read_merged(spark, path: str, fmt: str = "parquet") -> DataFrame:

@@ -69,6 +69,12 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly under ``path``; none if it does not exist."""
+    p, fs = _fs_path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile()) if fs.exists(p) else []
+
+
 def is_day_partitioned(spark: SparkSession, path: str, first: str = "fs_year") -> bool:
     """Whether the table at ``path`` is laid out in ``first=...`` partition folders."""
     return any(d.startswith(f"{first}=") for d in child_dirs(spark, path))
@@ -92,7 +98,9 @@ def read_table_stream(
     """A table as a stream: the rows already there first, then appended ones.
 
     Upstream deletes do not stop the stream: Delta is read with ``ignoreDeletes`` and
-    file tables skip files that vanished between listing and reading.  A file table
+    file tables skip files that vanished between listing and reading.  Appended files
+    are delivered however old their dates are (Spark would skip those a week older than
+    the newest); so the stream's log remembers the name of every file.  A file table
     that is a single file is streamed from its folder with a file-name filter.
     """
     opts = dict(options or {})
@@ -105,6 +113,7 @@ def read_table_stream(
     if schema is None:
         schema = spark.read.format(fmt).load(path).schema
     opts.setdefault("ignoreMissingFiles", "true")
+    opts.setdefault("maxFileAge", "36500d")
     if max_files_per_trigger:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
     if is_file(spark, path):

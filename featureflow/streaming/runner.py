@@ -4,17 +4,19 @@
 source's per-trigger caps allow) and stops, which is how scheduled incremental jobs and
 backfills run a stream.  Restarting on the same checkpoint resumes from the committed
 offsets and state.
+
+Runners wait for as long as a backlog needs; a caller that wants a limit gives one, and
+reaching it raises ``TimeoutError``.
 """
 
 from __future__ import annotations
 
+import math
 import time
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-DEFAULT_TIMEOUT_S = 1800
-
 # State kept by windowed and stateful queries grows with the number of live keys and
 # windows.  RocksDB keeps it on local disk instead of the executor heap, and changelog
 # checkpointing uploads only the changes of each micro-batch.  A query that restarts
@@ -36,12 +38,22 @@ def use_disk_state(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
-def run_available(writer: DataStreamWriter, timeout_s: float = DEFAULT_TIMEOUT_S) -> StreamingQuery:
+def _deadline(timeout_s: float | None) -> float:
+    return math.inf if timeout_s is None else time.monotonic() + timeout_s
+
+
+def _ended(query: StreamingQuery, timeout_s: float | None) -> bool:
+    if timeout_s is None:
+        query.awaitTermination()
+        return True
+    return bool(query.awaitTermination(timeout_s))
+
+
+def run_available(writer: DataStreamWriter, timeout_s: float | None = None) -> StreamingQuery:
     """Start ``writer`` on an available-now trigger and wait until it has finished."""
     query = writer.trigger(availableNow=True).start()
     try:
-        finished = query.awaitTermination(timeout_s)
-        if not finished:
+        if not _ended(query, timeout_s):
             raise TimeoutError(f"streaming query {query.name or query.id} still running after {timeout_s}s")
         error = query.exception()
         if error is not None:
@@ -53,15 +65,15 @@ def run_available(writer: DataStreamWriter, timeout_s: float = DEFAULT_TIMEOUT_S
 
 
 def run_available_together(
-    writers: list[DataStreamWriter], timeout_s: float = DEFAULT_TIMEOUT_S
+    writers: list[DataStreamWriter], timeout_s: float | None = None
 ) -> list[StreamingQuery]:
     """Start several available-now queries at once and wait until all have finished."""
     queries = [w.trigger(availableNow=True).start() for w in writers]
-    deadline = time.monotonic() + timeout_s
+    deadline = _deadline(timeout_s)
     try:
         for query in queries:
-            left = max(0.0, deadline - time.monotonic())
-            if not query.awaitTermination(left):
+            left = None if timeout_s is None else max(0.0, deadline - time.monotonic())
+            if not _ended(query, left):
                 raise TimeoutError(f"streaming query {query.id} still running after {timeout_s}s")
             error = query.exception()
             if error is not None:
@@ -74,7 +86,7 @@ def run_available_together(
 
 
 def run_until_idle(
-    writer: DataStreamWriter, interval: str = "1 second", timeout_s: float = DEFAULT_TIMEOUT_S
+    writer: DataStreamWriter, interval: str = "1 second", timeout_s: float | None = None
 ) -> StreamingQuery:
     """Run ``writer`` on a processing-time trigger until its input is used up, then stop.
 
@@ -84,7 +96,7 @@ def run_until_idle(
     available (with pending timeouts, Spark runs such empty batches back to back).
     """
     query = writer.trigger(processingTime=interval).start()
-    deadline = time.monotonic() + timeout_s
+    deadline = _deadline(timeout_s)
     try:
         while query.isActive and time.monotonic() < deadline:
             progress = query.lastProgress
@@ -108,20 +120,23 @@ def run_until_idle(
     return query
 
 
-def run_batches(writer: DataStreamWriter, batches: int, timeout_s: float = DEFAULT_TIMEOUT_S) -> StreamingQuery:
+def run_batches(writer: DataStreamWriter, batches: int, timeout_s: float | None = None) -> StreamingQuery:
     """Start ``writer`` and stop it once ``batches`` micro-batches have committed.
 
     The stop is what an operator or a lost driver does to a running job; a restart on
     the same checkpoint must continue without loss or duplicates.
     """
     query = writer.trigger(availableNow=True).start()
-    deadline = time.monotonic() + timeout_s
+    deadline = _deadline(timeout_s)
     try:
         while query.isActive and time.monotonic() < deadline:
             done = [p for p in query.recentProgress if p.get("batchId") is not None]
             if len(done) >= batches:
                 break
             time.sleep(0.2)
+        else:
+            if query.isActive:
+                raise TimeoutError(f"streaming query {query.id} has not committed {batches} batches after {timeout_s}s")
         error = query.exception() if not query.isActive else None
         if error is not None:
             raise RuntimeError(f"streaming query failed: {error}")

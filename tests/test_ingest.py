@@ -7,39 +7,29 @@ from pyspark.sql import functions as F
 
 from featureflow.functions.feeds import feed
 from featureflow.functions.time import parse_event_time, utc_calendar
-from featureflow.operators.ingest import decode_envelope, decode_payload, ingest
+from featureflow.operators.ingest import decode_envelope, decode_payload, ingest, order_rejection_reason, payload_struct
 from featureflow.plans import ingestion as jobs
 from featureflow.sources.topics import ENVELOPE
 from tests.conftest import tables_dir
 
 STAMP = dt.datetime(2026, 1, 2, tzinfo=dt.timezone.utc)
 
-# A made-up order event in the shape the order feed sends.
+# An order invented for the test, with the fields of the order feed.
 SAMPLE_ORDER = {
-    "customer_id": "c-1",
-    "cpf": "00000000000",
-    "customer_name": "Test Person",
-    "delivery_address_city": "Testville",
-    "delivery_address_country": "BR",
-    "order_created_at": "2019-01-17T22:50:06.000Z",
-    "order_id": "o-1",
-    "order_scheduled": False,
-    "order_total_amount": 46.0,
+    "order_id": "order-77",
+    "customer_id": "customer-5",
+    "customer_name": "Invented Name",
+    "merchant_id": "merchant-9",
+    "order_created_at": "2024-05-02T08:15:30.250Z",
+    "order_scheduled": True,
+    "order_total_amount": 63.9,
+    "loyalty_points": 12,
     "items": json.dumps(
         [
-            {
-                "name": "Dish A",
-                "quantity": 1.00,
-                "sequence": 1,
-                "unitPrice": {"value": "2800", "currency": "BRL"},
-                "totalValue": {"value": "2800", "currency": "BRL"},
-                "customerNote": None,
-                "garnishItems": [],
-            },
-            {"name": "Dish B", "quantity": 1, "totalValue": {"value": "1800", "currency": "BRL"}},
+            {"name": "Soup", "quantity": 2.5, "totalValue": {"value": "2150", "currency": "EUR"}},
+            {"name": "Bread", "sequence": 4, "customerNote": None, "garnishItems": [{"name": "Butter", "quantity": 3}]},
         ]
     ),
-    "an_unknown_field": 1,
 }
 
 
@@ -54,14 +44,13 @@ def envelopes(spark, values, key="k"):
 
 def test_order_sample_conversions(spark):
     row = ingest(envelopes(spark, [json.dumps(SAMPLE_ORDER)]), "order-events", STAMP).first()
-    assert row.order_scheduled == "false"
-    assert row.order_total_amount == 46.0
-    first, second = row["items"]
-    assert (first.quantity, first.sequence) == ("1.0", "1")
-    assert first.customerNote is None and first.garnishItems == []
-    assert second.garnishItems is None and first.totalValue.value == "2800"
-    assert (row.fs_year, row.fs_month, row.fs_day, row.fs_hour, row.fs_minute) == (2019, 1, 17, 22, 50)
-    assert row.order_created_at.replace(tzinfo=dt.timezone.utc) == dt.datetime(2019, 1, 17, 22, 50, 6, tzinfo=dt.timezone.utc)
+    assert (row.order_scheduled, row.order_total_amount) == ("true", 63.9)
+    soup, bread = row["items"]
+    assert (soup.quantity, soup.sequence, soup.totalValue.value, soup.garnishItems) == ("2.5", None, "2150", None)
+    assert (bread.quantity, bread.sequence, bread.customerNote) == (None, "4", None)
+    assert [(g.name, g.quantity) for g in bread.garnishItems] == [("Butter", "3")]
+    assert (row.fs_year, row.fs_month, row.fs_day, row.fs_hour, row.fs_minute) == (2024, 5, 2, 8, 15)
+    assert row.order_created_at == dt.datetime(2024, 5, 2, 8, 15, 30, 250000)
     assert row.fs_ingestion_timestamp.replace(tzinfo=dt.timezone.utc) == STAMP
     assert row.key == "k"
 
@@ -85,20 +74,38 @@ def test_dirty_messages_never_fail(spark):
     assert rows[5].order_id == "m" and rows[5].customer_id is None
 
 
+# Deliberately malformed JSON, made up for the test.
+@pytest.mark.parametrize(
+    "text", ['{"order_id":"a"} xyz', '{"order_id":"a"} {"order_id":"b"}', '{"order_id":"a"},{"order_id":"b"}', "{'order_id':'a'}"]
+)
+def test_text_that_is_not_one_json_object_is_unreadable(spark, text):
+    df = envelopes(spark, [text])
+    assert decode_payload(df, "order-events").first().order_id is None
+    payload = payload_struct(F.col("value"), feed("order-events"))
+    reason = order_rejection_reason(F.col("value").cast("string"), payload, F.lit(None).cast("timestamp"))
+    assert df.select(reason.alias("reason")).first().reason == "unreadable"
+
+
+def test_items_must_be_one_array(spark):
+    texts = ['[{"name":"x"}]', '{"name":"x"}', '[{"name":"x"}] more', "[]"]
+    rows = ingest(envelopes(spark, [json.dumps({"order_id": "o", "items": t}) for t in texts]), "order-events", STAMP).collect()
+    assert [None if r["items"] is None else len(r["items"]) for r in rows] == [1, None, None, 0]
+
+
 @pytest.mark.parametrize(
     "text,expected",
     [
-        ("2019-01-17T22:50:06.000Z", dt.datetime(2019, 1, 17, 22, 50, 6)),
-        ("2019-01-17T22:50:06.1Z", dt.datetime(2019, 1, 17, 22, 50, 6, 100000)),
-        ("2019-01-17T22:50:06.12Z", dt.datetime(2019, 1, 17, 22, 50, 6, 120000)),
-        ("2019-01-17T22:50:06Z", None),
-        ("2019-01-17T22:50:06.123456Z", None),
-        ("2019-01-17T22:50:06.000-03:00", None),
-        ("2019-01-17 22:50:06.000Z", None),
-        ("1547765406000", None),
+        ("2021-06-09T13:42:07.000Z", dt.datetime(2021, 6, 9, 13, 42, 7)),
+        ("2021-06-09T13:42:07.1Z", dt.datetime(2021, 6, 9, 13, 42, 7, 100000)),
+        ("2021-06-09T13:42:07.12Z", dt.datetime(2021, 6, 9, 13, 42, 7, 120000)),
+        ("2021-06-09T13:42:07Z", None),
+        ("2021-06-09T13:42:07.123456Z", None),
+        ("2021-06-09T13:42:07.000-03:00", None),
+        ("2021-06-09 13:42:07.000Z", None),
+        ("1623246127000", None),
         ("", None),
         (None, None),
-        ("2019-13-17T22:50:06.000Z", None),
+        ("2021-13-09T13:42:07.000Z", None),
     ],
 )
 def test_event_time_forms(spark, text, expected):
@@ -107,7 +114,7 @@ def test_event_time_forms(spark, text, expected):
 
 
 def test_calendar_does_not_depend_on_session_zone(spark):
-    df = spark.createDataFrame([("2019-01-17T01:50:06.000Z",)], "t string").select(
+    df = spark.createDataFrame([("2021-06-09T01:42:07.000Z",)], "t string").select(
         parse_event_time(F.col("t")).alias("ts")
     )
     cal = df.select(*[c.alias(n) for n, c in utc_calendar(F.col("ts")).items()])
@@ -117,7 +124,7 @@ def test_calendar_does_not_depend_on_session_zone(spark):
         shifted = cal.first()
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
-    assert tuple(shifted) == (2019, 1, 17, 1, 50)
+    assert tuple(shifted) == (2021, 6, 9, 1, 42)
 
 
 def test_unknown_feed_is_an_error():

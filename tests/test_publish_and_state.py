@@ -57,6 +57,20 @@ def test_snapshot_rerun_replaces_only_its_date(spark, scratch):
     assert spark.read.parquet(scratch).where("day = 5").count() == 2
 
 
+def test_snapshot_rerun_without_rows_clears_its_date(spark, scratch):
+    rows = spark.createDataFrame([("a", 1.0, 2024, 3, 9), ("a", 2.0, 2024, 3, 10)], "k string, v double, year int, month int, day int")
+    write_snapshot(rows, scratch, dates=[dt.date(2024, 3, 9), dt.date(2024, 3, 10)])
+    write_snapshot(rows.where("v > 5"), scratch, dates=[dt.date(2024, 3, 10)])
+    assert [(r.day, r.v) for r in spark.read.parquet(scratch).collect()] == [(9, 1.0)]
+
+
+def test_offline_features_without_orders_in_range_are_an_empty_snapshot(spark, scratch):
+    out = offline_jobs.offline_order_features(
+        spark, tables_dir("sf0.001"), as_of=dt.date(2001, 1, 2), start=dt.date(2001, 1, 1), snapshots=scratch
+    )
+    assert out.count() == 0 and {"customer_id", "total_amount_3d", "year", "month", "day"} <= set(out.columns)
+
+
 def test_sink_offline_snapshots_job(spark):
     d = tables_dir("sf0.01")
     out = jobs.sink_offline_snapshots(spark, d)
