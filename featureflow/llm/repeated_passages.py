@@ -115,13 +115,15 @@ def repeated_spans(docs: DataFrame, least: int = LEAST_BYTES, pick: int = PICK_B
 
     schema = "id long, mark long, rank long, around long, first long, last long"
     picked = stored(docs.where(F.octet_length("text") >= least).mapInArrow(pick_all, schema), "picked-positions")
-    shared = picked.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank")
+    # Stored sums can be joined to a hot rank's rows in parts.
+    shared = stored(picked.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank"), "shared-ranks")
     picked = stored(picked.join(shared, "rank"), "shared-positions")
 
     # Alike all around: every stretch occurs twice.  Otherwise one of each kind is looked at closely.
     kinds = picked.groupBy("rank", "around").agg(F.count("*").alias("copies"), F.min("id").alias("id"))
+    kinds = stored(kinds, "surroundings")
     groups = kinds.groupBy("rank").agg(F.count("*").alias("kinds"), F.min("copies").alias("fewest"))
-    groups = groups.where("kinds > 1 and fewest = 1")
+    groups = stored(groups.where("kinds > 1 and fewest = 1"), "unclear-ranks")
     marked = picked.join(kinds.select("rank", "around", "copies", F.col("id").alias("first_id")), ["rank", "around"])
     whole = marked.where("copies > 1").select(*_KEY, F.col("first").alias("start"), (F.col("last") + least).alias("stop"))
     unclear = marked.where("copies = 1 or id = first_id").join(groups, "rank")
