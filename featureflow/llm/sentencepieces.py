@@ -26,8 +26,8 @@ from featureflow.llm.common import read_table, stored
 
 MODEL_FILE = "piece_bpe_32k.model"
 CHUNK_CHARS = 1 << 16
-CACHED_WORDS = 600_000
-TOGETHER_CHARS = 1 << 21
+CACHED_WORDS = 250_000
+TOGETHER_CHARS = 1 << 20
 _NEVER = float("-inf")
 _SPACE = "▁"
 
