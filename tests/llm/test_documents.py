@@ -10,7 +10,9 @@ import pytest
 import xxhash
 
 from featureflow.llm import exact_dedup, line_dedup, mixing, repeated_passages, simhash
+from tests.conftest import tables_dir
 from tests.llm.rows import documents, odd_texts, words
+from tests.support import assert_same, duck
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -162,3 +164,8 @@ def test_empty_tables_give_empty_results(spark):
         mixing.mixed_documents, repeated_passages.remove_repeated_passages, line_dedup.repeated_lines,
     ):
         assert run(none).count() == 0
+
+
+def test_exact_duplicates_match_their_sql(spark):
+    d = tables_dir("sf0.01")
+    assert_same(exact_dedup.documents_exact_duplicates(spark, d).toPandas(), duck(d, exact_dedup.DOCUMENTS_EXACT_DUPLICATES_SQL))
