@@ -15,6 +15,7 @@ TABLES = [
     "status_topic",
     "restaurant_topic",
     "consumer_topic",
+    "documents",
 ]
 
 
