@@ -152,6 +152,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     real = marked.groupBy("file", "block").applyInPandas(_walk, "file string, at long, real boolean")
     owner = F.last(F.when(F.col("real"), F.col("at")), ignorenulls=True).over(Window.partitionBy("file").orderBy("at"))
     owners = real.select("file", "at", owner.alias("record")).where("record is not null")
+    count = F.count("*").over(Window.partitionBy("file", "record"))
+    owners = stored(owners.withColumn("parts", count), "record-pieces")
 
     pieces = _pieces(spark, path, F.col("value").cast("binary").alias("value")).join(blocks, ["file", "block"])
     pieces = pieces.select("file", (F.col("at") + F.col("start")).alias("at"), "value").join(owners, ["file", "at"])
@@ -161,7 +163,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         F.slice(parts, 2, F.size(parts)), parts[0]["value"],
         lambda text, part: F.concat(text, F.lit(MAGIC.encode()), part["value"]),
     )
-    records = pieces.groupBy("file", "record").agg(joined.alias("value"))
+    # Most payloads hold no such line and needn't be gathered.
+    split = pieces.where("parts > 1").groupBy("file", "record").agg(joined.alias("value"))
+    records = pieces.where("parts = 1").select("value").union(split.select("value"))
     text = F.col("value").cast("string")
     records = records.withColumn("head", F.substring_index(text, END, 1))
     length = F.regexp_extract("head", r"(?i)(?:^|\r\n)Content-Length: *(\d+)", 1).try_cast("int")
