@@ -22,7 +22,6 @@ WORDS = 4096
 RANK = 8
 SAMPLE_PER_LABEL = 2000
 GOOD = 0.7
-STATISTICS = 12
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _UPPER = (np.arange(256) >= 65) & (np.arange(256) < 91)
 _DIGIT = (np.arange(256) >= 48) & (np.arange(256) < 58)
