@@ -199,6 +199,7 @@ FROM u
 """
 
 
+INGEST_SQL = {name: ingested_sql(name) for name in TOPIC_TABLES}
 INGEST_ORDERS_SQL = ingested_sql("order-events")
 INGEST_ORDER_STATUSES_SQL = ingested_sql("order-status-events")
 INGEST_RESTAURANTS_SQL = ingested_sql("restaurant-events")

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureflow.functions.features import CustomFeature, Feature, Op
+from featureflow.functions.packing import pack_features
+from featureflow.functions.time import instant
 from featureflow.operators.offline import keyed_projection
 from featureflow.plans.common import nested_as_json, output_dir
 from featureflow.plans.history import SLIDE, WINDOW, WINDOW_FEATURES
-from featureflow.sinks.tables import feature_stream_writer, read_merged
+from featureflow.sinks.tables import feature_stream_writer, read_merged, read_versions, version_path
 from featureflow.sources.tables import read_table_stream, table_path
 from featureflow.streaming.online import (
     first_copies_writer,
@@ -82,6 +84,33 @@ def online_order_features(
     return write_features(spark, stream, table, checkpoint, "online-order-features")
 
 
+def online_table_new_feature(
+    spark: SparkSession,
+    tables_dir: str,
+    since: dt.datetime | str = "2025-10-01T00:00:00Z",
+    table: str | None = None,
+) -> DataFrame:
+    """An online feature table whose later windows have one more column, ``last_order_at``.
+
+    The first query takes what landed before ``since``, the second everything else.  Each
+    keeps its own version of the table, so neither rewrites the other's rows.
+    """
+    out = output_dir(spark, table, "online-order-features-versions")
+    landed, since = "fs_ingestion_timestamp", instant(since)
+    last_order = CustomFeature("last_order_at", F.max("order_created_at"))
+    queries = [(F.col(landed) < since, []), (F.col(landed) >= since, [last_order])]
+    for version, (rows, added) in enumerate(queries, start=1):
+        windows = sliding_window_features(
+            history_stream(spark, tables_dir).where(rows), "customer_id", landed, "5 seconds", None, "10 seconds",
+            [*ONLINE_ORDER_FEATURES, *added], map_name=None,
+        )
+        added = [f.name for f in added]
+        stream = pack_features(windows, keep=["customer_id", "window", *added])
+        stream = stream.select("customer_id", "window", "features", *added)
+        write_features(spark, stream, version_path(out, version), None, "online-order-features")
+    return read_versions(spark, out, stream.schema)
+
+
 def sliding_features_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None,
                             source: str | None = None) -> DataFrame:
     """Per customer, order count and amount sum over 1-hour windows sliding by 15 minutes."""

@@ -8,16 +8,19 @@ readers see only committed batches.  Each query keeps its own checkpoint.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from featureflow.sources.tables import create_text, file_names, read_text
+from featureflow.sources.tables import child_dirs, create_text, exists, file_names, read_text
 
 EVENT_PARTITIONS = ["fs_year", "fs_month", "fs_day"]
 SNAPSHOT_PARTITIONS = ["year", "month", "day"]
+# Innermost partition of tables that several outputs of one stream are written to.
+BATCH = "fs_batch"
 
 
 _OWNER = "_writer"
@@ -62,6 +65,40 @@ def event_table_writer(
     )
 
 
+def batch_table_writer(
+    stream: DataFrame,
+    split: Callable[[DataFrame], Mapping[str, DataFrame]],
+    checkpoint: str,
+    partition_cols: Sequence[str] = EVENT_PARTITIONS,
+) -> DataStreamWriter:
+    """Append each micro-batch of one stream to several tables.
+
+    ``split`` turns a micro-batch into rows by table path.  Each table has ``partition_cols``
+    and below them a folder per micro-batch, so a batch that runs again replaces exactly
+    what it wrote before.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        for path, rows in split(batch).items():
+            rows = rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
+            (
+                rebalanced(rows, partition_cols).write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(*partition_cols, BATCH)
+                .parquet(path)
+            )
+
+    return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+
+
+def read_batches(spark, path: str, schema: T.StructType) -> DataFrame:
+    """A table of :func:`batch_table_writer`, without its batch column; empty if nothing was written."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    stored = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+    return spark.read.schema(stored).parquet(path).select(*schema.names)
+
+
 def feature_stream_writer(
     stream: DataFrame,
     path: str,
@@ -138,6 +175,24 @@ def write_snapshot(
                 spark.createDataFrame([], schema).write.format(fmt).mode("overwrite").save(folder)
 
 
+def version_path(path: str, version: int) -> str:
+    """Where the query that is ``version`` of a feature table's writers keeps its rows."""
+    return f"{path}/version={version:04d}"
+
+
+def read_versions(spark, path: str, schema: T.StructType) -> DataFrame:
+    """A feature table that successive queries wrote, each to its :func:`version_path`.
+
+    Columns are matched by name; rows of versions without a column of ``schema`` have NULL
+    in it.  Each version is read through its own commit log, so only finished batches count.
+    """
+    out = spark.createDataFrame([], schema)
+    for folder in child_dirs(spark, path):
+        if folder.startswith("version="):
+            out = out.unionByName(spark.read.schema(schema).parquet(f"{path}/{folder}"))
+    return out
+
+
 def read_merged(spark, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a table whose files may differ by added columns."""
     reader = spark.read.format(fmt)

@@ -8,6 +8,8 @@ result has the envelope columns and nothing is parsed or filtered besides the to
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +32,7 @@ ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
 
 def read_topic_stream(
     spark: SparkSession,
-    topic: str,
+    topic: str | Sequence[str],
     *,
     bootstrap_servers: str | None = None,
     dump_path: str | None = None,
@@ -39,17 +41,18 @@ def read_topic_stream(
     dump_format: str = "parquet",
     options: dict | None = None,
 ) -> DataFrame:
-    """Subscribe to ``topic`` from its earliest offset.
+    """Subscribe to ``topic``, or to several topics, from the earliest offset.
 
     On Kafka, ``max_records_per_trigger`` caps the offsets taken per micro-batch.  A
     file dump has no record offsets to cap by; its intake is capped per file with
     ``max_files_per_trigger``, so a dump landed with a bounded number of records per
     file bounds every micro-batch.
     """
+    topics = [topic] if isinstance(topic, str) else list(topic)
     if bootstrap_servers:
         opts = {
             "kafka.bootstrap.servers": bootstrap_servers,
-            "subscribe": topic,
+            "subscribe": ",".join(topics),
             "startingOffsets": "earliest",
             **(options or {}),
         }
@@ -66,7 +69,7 @@ def read_topic_stream(
         max_files_per_trigger=max_files_per_trigger,
         options=options,
     )
-    return stream.where(F.col("topic") == F.lit(topic)).select(*ENVELOPE_COLUMNS)
+    return stream.where(F.col("topic").isin(topics)).select(*ENVELOPE_COLUMNS)
 
 
 def read_topic(
