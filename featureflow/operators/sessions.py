@@ -22,7 +22,7 @@ def sessions(
     time_col: str,
     amount_col: str,
     gap_minutes: int = 30,
-    bucket_hours: int = 24,
+    bucket_hours: int = 1,
 ) -> DataFrame:
     """One row per key and session.
 

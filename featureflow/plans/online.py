@@ -22,6 +22,7 @@ from featureflow.sinks.tables import feature_stream_writer, read_merged, read_ve
 from featureflow.sources.tables import read_table_stream, table_path
 from featureflow.streaming.online import (
     first_copies_writer,
+    read_first_copies,
     session_features_stream as stream_sessions,
     running_daily_totals,
     running_daily_totals_with_expiry,
@@ -255,8 +256,8 @@ def stream_idle_expiry(
     """Running daily totals forgotten after ``idle_timeout`` without rows for them.
 
     Returns every update emitted, in order (``batch_id``); after an expiry a day's totals
-    start again from zero.  The event clock measures idleness on ingestion time, so a
-    replay of the table gives the same result; the processing clock is for live jobs.
+    start again from zero.  The event clock measures idleness on ingestion time, for
+    replays; the processing clock is for live jobs.
     """
     stream = running_daily_totals_with_expiry(
         keyed_projection(history_stream(spark, tables_dir, path=source)), idle_timeout=idle_timeout, clock=clock
@@ -277,7 +278,7 @@ def stream_dedupe_orders(spark: SparkSession, tables_dir: str, table: str | None
     out = output_dir(spark, table, "orders-deduped")
     ckpt = output_dir(spark, None, "checkpoint-orders-deduped")
     run_available(first_copies_writer(source, out, ckpt, "order_id", "fs_ingestion_timestamp", dt.timedelta(days=30)))
-    return nested_as_json(spark.read.schema(source.schema).parquet(out).select(*source.columns))
+    return nested_as_json(read_first_copies(spark, out, source.schema))
 
 
 def source_table_stream(spark: SparkSession, tables_dir: str, table: str | None = None,

@@ -10,6 +10,8 @@ from featureflow.sinks.tables import feature_stream_writer, read_merged
 from featureflow.sources.tables import read_table_stream
 from featureflow.streaming.online import (
     first_copies_writer,
+    read_first_copies,
+    recent_copies,
     running_daily_totals,
     running_daily_totals_with_expiry,
     sliding_window_features,
@@ -109,12 +111,40 @@ def test_stream_dedupe_keeps_the_first_landed_copy(spark, scratch):
              (None, 6.0, t + dt.timedelta(days=1), 2024, 1, 2)],
             schema,
         ),
+        # An earlier copy of o2 that arrives last.
+        spark.createDataFrame([("o2", 7.0, t + dt.timedelta(hours=23), 2024, 1, 1)], schema),
     ]
     src = land_files(spark, frames, f"{scratch}/in")
     stream = read_table_stream(spark, src, schema=frames[0].schema, max_files_per_trigger=1)
     run_available(first_copies_writer(stream, f"{scratch}/out", f"{scratch}/ckpt"))
-    got = sorted((r.order_id or "", r.v) for r in spark.read.parquet(f"{scratch}/out").collect())
-    assert got == [("", 5.0), ("o1", 1.0), ("o2", 4.0)]
+    got = read_first_copies(spark, f"{scratch}/out", frames[0].schema)
+    assert sorted((r.order_id or "", r.v) for r in got.collect()) == [("", 5.0), ("o1", 1.0), ("o2", 7.0)]
+
+
+def test_stream_dedupe_opens_only_recent_days(spark, scratch):
+    schema = "order_id string, fs_ingestion_timestamp timestamp"
+    rows = [(f"o{d}", dt.datetime(2024, 1, 1) + dt.timedelta(days=d)) for d in range(60)]
+    df = spark.createDataFrame(rows, schema)
+    path = f"{scratch}/out"
+    df.withColumn("landed_day", F.to_date("fs_ingestion_timestamp")).write.partitionBy("landed_day").parquet(path)
+    recent = recent_copies(spark, path, df.schema, dt.date(2024, 2, 20))
+    assert recent.count() == 10
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(landed_day" in plan
+
+
+@pytest.mark.parametrize("files", [1, 2, 5])
+def test_idle_totals_do_not_depend_on_batches(spark, scratch, files):
+    schema = "key string, totalAmount double, fs_ingestion_timestamp timestamp"
+    t = dt.datetime(2024, 1, 1, 1)
+    rows = [("c", a, t + dt.timedelta(minutes=m)) for a, m in [(1.0, 0), (2.0, 59), (4.0, 119), (8.0, 150), (16.0, 151)]]
+    frames = [spark.createDataFrame(rows[i * 5 // files:(i + 1) * 5 // files], schema) for i in range(files)]
+    src = land_files(spark, frames, f"{scratch}/in")
+    stream = read_table_stream(spark, src, schema=frames[0].schema, max_files_per_trigger=1)
+    totals = running_daily_totals_with_expiry(stream, dt.timedelta(hours=1), clock="event")
+    run_available(jobs.update_log_writer(totals, f"{scratch}/log", f"{scratch}/ckpt"))
+    last = spark.read.parquet(f"{scratch}/log").orderBy(F.desc("batch_id")).first()
+    assert last.features["order-total-order-sum-1d"] == 28.0
 
 
 def test_online_table_accepts_new_feature_columns(spark, scratch):
