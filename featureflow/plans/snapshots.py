@@ -15,7 +15,6 @@ from featureflow.functions.time import as_date, utc_date
 from featureflow.operators.offline import DATE_COLUMNS, history_range, offline_features
 from featureflow.operators.statistics import feature_statistics as describe_features
 from featureflow.plans.common import AS_OF, HISTORY_START, history, output_dir
-from featureflow.plans.duck import typed_sql
 from featureflow.plans.flows import (
     OFFLINE_BACKFILL_RANGE_SQL,
     backfill_order_features,
