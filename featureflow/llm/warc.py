@@ -36,7 +36,11 @@ def write_archives(pages: DataFrame, path: str, captured_at: str = CAPTURED_AT,
     Of equal payloads of at least ``revisit_bytes`` bytes only the one with the smallest
     page_id is stored; the others are revisit records that refer to it.  A NULL html is an
     empty payload; a URL keeps its line only if it is not NULL, its control characters and
-    spaces percent-encoded.
+    spaces percent-encoded.  A row that is there twice makes two records; one without a
+    page_id makes a response without a record id.
+
+    The list of revisits is stored first, so Spark knows its size and moves the payloads only
+    if that list is too large to broadcast.
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     rows = rows.withColumn("n", F.octet_length("html")).withColumn("digest", F.sha2("html", 256))
@@ -44,7 +48,8 @@ def write_archives(pages: DataFrame, path: str, captured_at: str = CAPTURED_AT,
         F.min("page_id").alias("first_id"), F.count("*").alias("copies")
     )
     repeats = rows.select("page_id", "digest").join(first.where("copies > 1"), "digest").where("page_id > first_id")
-    rows = rows.join(repeats.select("page_id", "first_id"), "page_id", "left")
+    repeats = stored(repeats.select("page_id", "digest", "first_id").distinct(), "repeated-payloads")
+    rows = rows.join(repeats, ["page_id", "digest"], "left")
     revisit = F.col("first_id").isNotNull()
     url = F.col("url")
     for code in [*range(33), 127]:
@@ -57,7 +62,7 @@ def write_archives(pages: DataFrame, path: str, captured_at: str = CAPTURED_AT,
     record = F.concat(
         F.lit(MAGIC),
         line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        line("WARC-Record-ID", _urn(F.col("page_id"))),
+        F.coalesce(line("WARC-Record-ID", _urn(F.col("page_id"))), F.lit("")),
         line("WARC-Date", F.lit(captured_at)),
         F.coalesce(line("WARC-Target-URI", url), F.lit("")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
@@ -151,21 +156,23 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     )
     real = marked.groupBy("file", "block").applyInPandas(_walk, "file string, at long, real boolean")
     owner = F.last(F.when(F.col("real"), F.col("at")), ignorenulls=True).over(Window.partitionBy("file").orderBy("at"))
-    owners = real.select("file", "at", owner.alias("record")).where("record is not null")
-    count = F.count("*").over(Window.partitionBy("file", "record"))
-    owners = stored(owners.withColumn("parts", count), "record-pieces")
+    owners = real.select("file", "at", owner.alias("record"))
+    # Most records are one piece.  Only the pieces of others are listed, and those of no record,
+    # so payloads stay where they are read unless that list is too large to broadcast.
+    owners = owners.withColumn("parts", F.count("*").over(Window.partitionBy("file", "record")))
+    listed = stored(owners.where("parts > 1 or record is null"), "record-pieces")
 
     pieces = _pieces(spark, path, F.col("value").cast("binary").alias("value")).join(blocks, ["file", "block"])
-    pieces = pieces.select("file", (F.col("at") + F.col("start")).alias("at"), "value").join(owners, ["file", "at"])
+    pieces = pieces.select("file", (F.col("at") + F.col("start")).alias("at"), "value").where("at >= 0")
     parts = F.sort_array(F.collect_list(F.struct("at", "value")))
     # A payload that holds a record's first line was cut there; the line is put back.
     joined = F.aggregate(
         F.slice(parts, 2, F.size(parts)), parts[0]["value"],
         lambda text, part: F.concat(text, F.lit(MAGIC.encode()), part["value"]),
     )
-    # Most payloads hold no such line and needn't be gathered.
-    split = pieces.where("parts > 1").groupBy("file", "record").agg(joined.alias("value"))
-    records = pieces.where("parts = 1").select("value").union(split.select("value"))
+    split = pieces.join(listed.where("record is not null"), ["file", "at"])
+    split = split.groupBy("file", "record").agg(joined.alias("value")).select("value")
+    records = pieces.join(listed, ["file", "at"], "left_anti").select("value").union(split)
     text = F.col("value").cast("string")
     records = records.withColumn("head", F.substring_index(text, END, 1))
     length = F.regexp_extract("head", r"(?i)(?:^|\r\n)Content-Length: *(\d+)", 1).try_cast("int")
@@ -193,7 +200,7 @@ def archived_pages(spark: SparkSession, path: str) -> DataFrame:
     records = stored(records, "archived-pages")
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     stored_pages = records.where("refers_to is null").select(columns)
-    full = stored_pages.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
+    full = stored_pages.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest").distinct()
     revisits = records.where("refers_to is not null").select("page_id", "record_type", "refers_to")
     return stored_pages.union(revisits.join(full, "refers_to").select(columns))
 

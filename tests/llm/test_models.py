@@ -86,6 +86,17 @@ def test_archives_give_back_pages_that_hold_record_starts(spark, scratch):
         assert tuple(got[i * 3]) == want
 
 
+def test_archives_of_repeated_rows_and_of_none(spark, scratch):
+    rows = [(1, "a", "x" * 200), (1, "a", "x" * 200), (2, "b", "x" * 200), (2, "b", "x" * 200), (None, "c", "y")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    warc.write_archives(pages, f"{scratch}/archives")
+    got = [(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in warc.archived_pages(spark, f"{scratch}/archives").collect()]
+    want = [(1, 200, "response", None)] * 2 + [(2, 200, "revisit", 1)] * 2 + [(None, 1, "response", None)]
+    assert sorted(got, key=str) == sorted(want, key=str)
+    warc.write_archives(pages.where("page_id = 9"), f"{scratch}/none")
+    assert warc.archived_pages(spark, f"{scratch}/none").count() == 0
+
+
 def test_archives_are_read_in_blocks(spark, scratch):
     r = random.Random(1)
     payloads = [warc.MAGIC.join(words(r.random(), r.randint(1, 40)) for _ in range(r.randint(1, 4))) for _ in range(120)]
