@@ -161,7 +161,7 @@ def publish_feature_changes(
         return rows.where(F.col("customer_id").isNotNull()).select("customer_id", *ORDER_FEATURE_NAMES)
 
     store = output_dir(spark, store, "serving-customer-features")
-    old = replace_state(spark, snapshot(as_of - dt.timedelta(days=1)), store)
+    old = replace_state(spark, snapshot(as_of - dt.timedelta(days=1)), store, "customer_id")
     log = output_dir(spark, None, "serving-changes")
     snapshot_changes(old, snapshot(as_of), "customer_id", ORDER_FEATURE_NAMES).write.parquet(log)
     changes = spark.read.parquet(log)

@@ -43,7 +43,7 @@ def test_changes_turn_the_old_store_into_the_new_one(spark, scratch):
     assert sorted((r.k, r.change, r.v) for r in changes.collect()) == [
         ("b", "delete", None), ("c", "update", 0.0), ("d", "insert", None),
     ]
-    replace_state(spark, old.where("k IS NOT NULL"), scratch)
+    replace_state(spark, old.where("k IS NOT NULL"), scratch, "k")
     for _ in range(2):
         apply_changes(spark, changes, scratch, "k")
         assert sorted((r.k, r.v) for r in read_state(spark, scratch).collect()) == [("a", 1.0), ("c", 0.0), ("d", None)]
