@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import os
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 from featureflow.llm.common import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-CACHED_SLICES = 600_000
+CACHED_SLICES = 400_000
+LONG_SLICE = 200
 TOGETHER_CHARS = 1 << 20
 
 # Classes of characters; the last three depend on what follows, or part texts.
@@ -122,6 +124,23 @@ class BytePairs(dict):
         """The ids of one slice: the pair with the least rank is merged first, the leftmost of several."""
         if piece in self.ranks:
             return [self.ranks[piece]]
+        if len(piece) > LONG_SLICE:
+            return self._merge_long(piece)
+        none, rank = len(self.lengths), self.ranks.get
+        parts = [piece[i : i + 1] for i in range(len(piece))]
+        pairs = [rank(piece[i : i + 2], none) for i in range(len(piece) - 1)]
+        while pairs and (least := min(pairs)) < none:
+            i = pairs.index(least)
+            parts[i] += parts.pop(i + 1)
+            del pairs[i]
+            if i:
+                pairs[i - 1] = rank(parts[i - 1] + parts[i], none)
+            if i < len(pairs):
+                pairs[i] = rank(parts[i] + parts[i + 1], none)
+        return [self.ranks[part] for part in parts]
+
+    def _merge_long(self, piece: bytes) -> list[int]:
+        """The same with a heap of pairs, so that the time doesn't grow with the square of the length."""
         n, rank = len(piece), self.ranks.get
         stop, start = list(range(1, n + 1)), list(range(-1, n))  # of the part that starts, or stops, at a place
         pairs = [(r, i, i + 1, i + 2) for i in range(n - 1) if (r := rank(piece[i : i + 2])) is not None]
@@ -158,7 +177,7 @@ class BytePairs(dict):
         return self.text[source + np.arange(len(source))].tobytes()
 
 
-def blocks(text: str, size: int = TOGETHER_CHARS):
+def blocks(text: str, size: int = TOGETHER_CHARS) -> Iterator[str]:
     """Pieces of a long text that are split into slices alike: a space after a visible character always starts one."""
     start = 0
     while len(text) - start > size:
@@ -177,21 +196,30 @@ def _tokens(ranks: bytes) -> BytePairs:
     return BytePairs(ranks)
 
 
-def _encoded(model: BytePairs, texts: pa.Array) -> list[bytes]:
-    found, group, size = [], [], 0
+def _groups(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in groups of bounded size."""
+    group, size = [], 0
     for value in texts:
-        text = value.as_py() or ""
-        if len(text) > TOGETHER_CHARS:
-            found += model.encode(group)
-            found.append(b"".join(model.encode([block])[0] for block in blocks(text)))
-            group, size = [], 0
-            continue
-        group.append(text)
-        size += len(text)
+        group.append(value.as_py() or "")
+        size += len(group[-1])
         if size > TOGETHER_CHARS:
-            found += model.encode(group)
+            yield group
             group, size = [], 0
-    return found + model.encode(group)
+    yield group
+
+
+def _encoded(model: BytePairs, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of all texts in one array, their offsets, and how many each text has."""
+    cut = [list(blocks(text)) for text in texts]
+    found = model.encode([block for own in cut for block in own]) if max(map(len, cut), default=1) == 1 else [
+        b"".join(model.encode([block])[0] for block in own) for own in cut
+    ]
+    sizes = np.array([len(ids) // 4 for ids in found], np.int64)
+    ids = np.frombuffer(b"".join(found), np.int32)
+    lengths = model.lengths[ids]
+    before = np.concatenate([[0], np.cumsum(lengths)])
+    offsets = before[:-1] - np.repeat(before[np.cumsum(sizes) - sizes], sizes)
+    return ids, offsets.astype(np.int32), sizes
 
 
 def encoded(text: Column, ranks: bytes) -> Column:
@@ -202,15 +230,10 @@ def encoded(text: Column, ranks: bytes) -> Column:
     is encoded by itself, so repeated rows give equal results.
     """
 
-    @F.arrow_udf("token_ids array<int>, offsets array<long>")
+    @F.arrow_udf("token_ids array<int>, offsets array<int>")
     def tokens(texts: pa.Array) -> pa.Array:
-        model = _tokens(ranks)
-        found = _encoded(model, texts)
-        ends = np.cumsum([0, *(len(x) // 4 for x in found)])
-        ids = np.frombuffer(b"".join(found), np.int32)
-        places = np.concatenate([[0], np.cumsum(model.lengths[ids])])
-        offsets = places[:-1] - np.repeat(places[ends[:-1]], np.diff(ends))
-        bounds = pa.array(ends.astype(np.int32))
+        ids, offsets, sizes = map(np.concatenate, zip(*(_encoded(_tokens(ranks), group) for group in _groups(texts))))
+        bounds = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
         lists = [pa.ListArray.from_arrays(bounds, pa.array(values)) for values in (ids, offsets)]
         return pa.StructArray.from_arrays(lists, ["token_ids", "offsets"])
 
