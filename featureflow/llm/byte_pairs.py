@@ -11,9 +11,10 @@ functions.  Combining is associative, so spans double in each pass and few passe
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -222,22 +223,31 @@ def _encoded(model: BytePairs, texts: list[str]) -> tuple[np.ndarray, np.ndarray
     return ids, offsets.astype(np.int32), sizes
 
 
-def encoded(text: Column, ranks: bytes) -> Column:
-    """A struct (token_ids, offsets) for a text column; offsets are those of the tokens' first bytes.
+def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc_id, token_ids, offsets, decoded_sha256) of every document.
 
     ``ranks`` is the content of a tiktoken rank file.  The ids are those that tiktoken gives
-    for ordinary text, without special tokens.  A NULL or empty text has no tokens.  Each row
-    is encoded by itself, so repeated rows give equal results.
+    for ordinary text, without special tokens; offsets are those of the tokens' first bytes.
+    The digest is that of the bytes that the ids decode to.  A NULL or empty text has no
+    tokens.  Each row is encoded by itself, so repeated rows give equal results.
     """
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
 
-    @F.arrow_udf("token_ids array<int>, offsets array<int>")
-    def tokens(texts: pa.Array) -> pa.Array:
-        ids, offsets, sizes = map(np.concatenate, zip(*(_encoded(_tokens(ranks), group) for group in _groups(texts))))
-        bounds = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
-        lists = [pa.ListArray.from_arrays(bounds, pa.array(values)) for values in (ids, offsets)]
-        return pa.StructArray.from_arrays(lists, ["token_ids", "offsets"])
+    def tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = _tokens(ranks)
+        for batch in batches:
+            at = 0
+            for group in _groups(batch.column(1)):
+                ids, offsets, sizes = _encoded(model, group)
+                ends = np.concatenate([[0], np.cumsum(sizes)])
+                digests = [hashlib.sha256(model.decode(ids[a:b], offsets[a:b])).hexdigest() for a, b in zip(ends, ends[1:])]
+                bounds = pa.array(ends.astype(np.int32))
+                lists = [pa.ListArray.from_arrays(bounds, pa.array(values)) for values in (ids, offsets)]
+                columns = [batch.column(0).slice(at, len(group)), *lists, pa.array(digests, pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "token_ids", "offsets", "decoded_sha256"])
+                at += len(group)
 
-    return tokens(text)
+    return rows.mapInArrow(tokens, f"doc_id {dict(rows.dtypes)['doc_id']}, token_ids array<int>, offsets array<int>, decoded_sha256 string")
 
 
 def decoded(token_ids: Column, offsets: Column, ranks: bytes) -> Column:
@@ -260,12 +270,9 @@ def read_ranks(path: str | None = None) -> bytes:
 
 def documents_byte_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of the ids and of the text that they decode to."""
-    ranks = read_ranks()
-    docs = read_table(spark, tables_dir, "documents")
-    tokens = docs.select("doc_id", encoded(F.col("text"), ranks).alias("t")).select("doc_id", "t.token_ids", "t.offsets")
-    return tokens.select(
+    return encode(read_table(spark, tables_dir, "documents"), read_ranks()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("token_ids"), F.col("offsets"), ranks), 256).alias("decoded_sha256"),
+        "decoded_sha256",
     )

@@ -1,5 +1,6 @@
 """Byte-level tokens against tiktoken itself."""
 
+import hashlib
 import random
 
 import tiktoken
@@ -23,16 +24,16 @@ def test_tokens_and_offsets_of_odd_texts(spark):
     _, own = reader()
     texts = [*odd_texts(), "it's we'll !'s  'tis\n's x'reads", "<|endoftext|>", "x" * 3000, "\0\0a"]
     docs = documents(spark, texts)
-    rows = docs.union(docs).select("doc_id", byte_pairs.encoded(F.col("text"), ranks).alias("t"))
-    rows = rows.select("doc_id", "t.*", byte_pairs.decoded(F.col("t.token_ids"), F.col("t.offsets"), ranks).alias("text")).collect()
+    rows = byte_pairs.encode(docs.union(docs), ranks)
+    rows = rows.select("*", byte_pairs.decoded(F.col("token_ids"), F.col("offsets"), ranks).alias("text")).collect()
     assert len(rows) == 2 * len(texts)
     for r in rows:
         text = texts[r.doc_id] or ""
         assert r.token_ids == own.encode_ordinary(text)
-        assert bytes(r.text) == text.encode()
+        assert bytes(r.text) == text.encode() and r.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
         tokens = [own.decode_single_token_bytes(i) for i in r.token_ids]
         assert r.offsets == [sum(map(len, tokens[:i])) for i in range(len(tokens))]
-    assert docs.where("false").select(byte_pairs.encoded(F.col("text"), ranks)).count() == 0
+    assert byte_pairs.encode(docs.where("false"), ranks).count() == 0
 
 
 def test_slices_of_random_texts():
