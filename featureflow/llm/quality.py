@@ -118,13 +118,13 @@ def fit(x: np.ndarray, y: np.ndarray, rank: int = RANK, steps: int = 300, rate:
     return model
 
 
-def train(labelled: DataFrame, sample: int = SAMPLE_PER_LABEL) -> FactorisationMachine | None:
-    """Fit on about ``sample`` rows of each label of ``labelled`` (doc_id, text, n_chars, quality).
+def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_PER_LABEL) -> FactorisationMachine | None:
+    """Fit on about ``sample`` of ``docs`` (doc_id, text, n_chars) for each label in ``labels`` (doc_id, quality).
 
-    Rows are chosen by a hash of their ids; a NULL label doesn't count.  Unless both labels
-    occur there is no model.
+    Labels are chosen by a hash of their ids before any text is read; a NULL label doesn't
+    count, and a repeated one counts each time.  Unless both labels occur there is no model.
     """
-    rows = labelled.where("quality in (0, 1)")
+    rows = labels.select("doc_id", "quality").where("quality in (0, 1)")
     sizes = {r["quality"]: r["count"] for r in rows.groupBy("quality").count().collect()}
     if len(sizes) < 2:
         return None
@@ -137,7 +137,9 @@ def train(labelled: DataFrame, sample: int = SAMPLE_PER_LABEL) -> FactorisationM
         return pd.DataFrame({"mean": [m.mean], "scale": [m.scale], "bias": [m.bias], "weights": [m.weights], "factors": [m.factors.ravel()]})
 
     numbers = "array<double>"
-    picked = rows.where(draw < share).select("text", F.col("n_chars").cast("long"), "quality", F.lit(0).alias("sample"))
+    # The limit only proves that the list is short enough for every task; the hash chooses far fewer.
+    chosen = F.broadcast(rows.where(draw < share).limit(8 * sample))
+    picked = docs.join(chosen, "doc_id").select("text", F.col("n_chars").cast("long"), "quality", F.lit(0).alias("sample"))
     found = picked.groupBy("sample").applyInPandas(
         learn, f"mean {numbers}, scale {numbers}, bias double, weights {numbers}, factors {numbers}"
     ).first()
@@ -166,7 +168,7 @@ def quality_score(text: Column, n_chars: Column, model: FactorisationMachine | N
 def documents_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality of every document, learned from labelled ones that are not held out."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "n_chars")
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality").where(~held_out(F.col("doc_id")))
-    model = train(docs.join(labels, "doc_id"))
+    labels = read_table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id")))
+    model = train(docs, labels)
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), quality_score(F.col("text"), F.col("n_chars"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))

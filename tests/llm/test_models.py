@@ -41,6 +41,19 @@ def test_quality_of_held_out_documents(spark):
     assert scored.where("score is null or score < 0 or score > 1").count() == 0
 
 
+def test_quality_without_labels_and_with_odd_rows(spark):
+    docs = documents(spark, [*odd_texts(), "Good words. " * 9, "$$ 99 || " * 9])
+    labels = spark.createDataFrame([(13, 1, "x"), (13, 1, "x"), (14, 0, "x"), (None, 1, "x"), (3, None, "x")], "doc_id long, quality int, text string")
+    model = quality.train(docs, labels)
+    scored = docs.union(docs).select("doc_id", quality.quality_score(F.col("text"), F.col("n_chars"), model).alias("score")).collect()
+    scores = {r.doc_id: r.score for r in scored}
+    assert len(scored) == 2 * docs.count() and all(r.score == scores[r.doc_id] for r in scored)
+    assert all(0 <= s <= 1 for s in scores.values()) and scores[13] > scores[14]
+    assert quality.train(docs, labels.where("quality = 1")) is None
+    assert quality.train(docs.where("false"), labels) is None
+    assert docs.where("false").select(quality.quality_score(F.col("text"), F.col("n_chars"), model)).count() == 0
+
+
 def test_interactions_equal_the_sum_over_all_pairs():
     rng = np.random.default_rng(0)
     x, w, v = rng.normal(size=(3, 6)), rng.normal(size=6), rng.normal(size=(6, 2))
