@@ -1,12 +1,14 @@
 """Repeated lines across documents, counting lines that differ by one edit as repeats.
 
 Lines within one edit become equal once the right character is deleted.  Emitting every such
-variant of every line would cost a row for each character, so the neighbourhood is narrowed
-from large deletions to small ones.  Two lines within one edit agree on one half; then they
-agree on all but one of 16 blocks; only lines that do share such a remainder emit variants,
-and only of the block that may differ.  Each step loses no pair.
-
-Members of a variant group are never paired: the group names its earliest line.
+variant of every line would cost a row for each character, so the place of the edit is
+narrowed first.  A line is cut into blocks; two lines within one edit agree on all but one of
+them.  Lines that do share such a remainder are cut again within the block that may differ,
+until it is short, and only then emit their variants, of that block alone.  Each step loses no
+pair, and its work grows with the length of the lines, not with its square.
+
+Until lines are known to share a remainder only hashes travel, not texts.  Members of a variant
+group are never paired: the group names its earliest line.
 """
 
 from __future__ import annotations
@@ -16,7 +18,10 @@ from pyspark.sql import functions as F
 
 from featureflow.llm.common import read_table, stored
 
-BLOCKS = 16
+BLOCKS = 4
+# Lengths are rounded down to a multiple of this, so that a line and one a character longer are mostly cut alike.
+ROUNDED = 8
+SHORT = 16
 LEAST_CHARS = 20
 
 
@@ -26,58 +31,60 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.withColumn("digest", F.unhex(F.md5("line"))).withColumn("n", F.char_length("line"))
 
 
-def _half_keys() -> Column:
-    """Hashes of the halves of a line, for its own length and for that of a line one longer or shorter."""
-    keys = [
-        F.expr(f"xxhash64('{side}', {h}, {side}(line, {h}))")
-        for h in ("(n - 1) div 2", "n div 2")
-        for side in ("left", "right")
-    ]
-    return F.array_distinct(F.array(*keys))
+def _remainders(text: str, seed: str, with_block: bool) -> Column:
+    """What is left of a text without each of its blocks, as a hash, and the block itself if asked for."""
+    # The shorter one of a pair may have the next smaller rounded length; then the longer one stands for both.
+    n = f"char_length({text})"
+    sizes = f"filter(array({n} - {n} % {ROUNDED}, if({n} % {ROUNDED} = 0, {n} - {ROUNDED}, -1)), size -> size >= 0)"
+    head, tail = f"cast(size * block div {BLOCKS} as int)", f"cast(size - size * (block + 1) div {BLOCKS} as int)"
+    key = f"xxhash64({seed}, size, block, left({text}, {head}), right({text}, {tail}))"
+    if with_block:
+        key = f"struct({key} as key, substring({text}, {head} + 1, {n} - {head} - {tail}) as middle)"
+    return F.expr(f"flatten(transform({sizes}, size -> transform(sequence(0, {BLOCKS - 1}), block -> {key})))")
+
+
+def _shared(keyed: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key`` another row has too."""
+    return keyed.join(keyed.groupBy(key).agg(F.count("*").alias("members")).where("members > 1"), key, "left_semi")
 
 
-def _shared(keyed: DataFrame, *keys: str) -> DataFrame:
-    """Rows whose ``keys`` another row has too."""
-    return keyed.join(keyed.groupBy(*keys).agg(F.count("*").alias("members")).where("members > 1"), list(keys), "left_semi")
+def _short_differences(candidates: DataFrame) -> DataFrame:
+    """(digest, first, key, middle): lines with equal keys agree on everything but their short middles."""
+    rows = candidates.select("digest", "first", F.lit(0).cast("long").alias("key"), F.col("line").alias("middle"))
+    found = rows.where(F.char_length("middle") <= SHORT + 1)
+    while True:
+        # A middle one longer than the limit takes both ways, as its partner may be within it.
+        parts = rows.where(F.char_length("middle") > SHORT).select("digest", "first", F.explode(_remainders("middle", "key", True)).alias("part"))
+        rows = stored(_shared(parts.select("digest", "first", "part.*"), "key").select(rows.columns), "near-line-parts")
+        found = found.union(rows.where(F.char_length("middle") <= SHORT + 1))
+        if rows.where(F.char_length("middle") > SHORT).isEmpty():
+            return found
 
 
 def _earlier_near_lines(candidates: DataFrame) -> DataFrame:
-    """(digest, near): an earlier line within one edit, for each of ``candidates`` (digest, line, n, first) that has one."""
-    # `length` is that of the shorter line of a pair; a line stands in for both.
-    sizes = F.explode(F.array("n", F.col("n") - 1)).alias("length")
-    blocks = candidates.select("*", sizes).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))))
-    blocks = blocks.withColumn("head", F.expr(f"cast(length * block div {BLOCKS} as int)"))
-    blocks = blocks.withColumn("tail", F.expr(f"cast(length - length * (block + 1) div {BLOCKS} as int)"))
-    rest = F.expr("xxhash64(length, block, left(line, head), right(line, tail))")
-    alike = _shared(blocks.withColumn("rest", rest), "length", "block", "rest")
-    alike = alike.withColumn("middle", F.expr("substring(line, head + 1, n - head - tail)"))
-
-    # A deleted position of -1 marks lines that are compared after an insertion, not a replacement.
-    longer = F.col("n") > F.col("length")
-    without = F.transform(
-        F.expr("sequence(1, char_length(middle))"),
-        lambda i: F.struct(
-            F.when(longer, -1).otherwise(i).alias("position"),
-            F.concat(F.substring("middle", F.lit(1), i - 1), F.substring("middle", i + 1, F.char_length("middle"))).alias("left_over"),
-        ),
+    """(digest, near): an earlier line within one edit, for each of ``candidates`` (digest, line, first) that has one."""
+    places = F.expr("if(middle = '', array(), sequence(1, char_length(middle)))")
+
+    def without(i: Column) -> Column:
+        return F.concat(F.substring("middle", F.lit(1), i - 1), F.substring("middle", i + 1, F.char_length("middle")))
+
+    # Position 0 marks lines that are compared after an insertion, not a replacement.
+    replaced = F.transform(places, lambda i: F.struct(F.lit(False).alias("longer"), i.alias("position"), without(i).alias("left_over")))
+    longer = F.transform(places, lambda i: F.struct(F.lit(True).alias("longer"), F.lit(0).alias("position"), without(i).alias("left_over")))
+    itself = F.array(F.struct(F.lit(False).alias("longer"), F.lit(0).alias("position"), F.col("middle").alias("left_over")))
+    rows = _short_differences(candidates).select("*", F.explode(F.concat(replaced, longer, itself)).alias("v"))
+    variant = _shared(
+        rows.select("digest", "first", "middle", "v.longer", "v.position", F.xxhash64("key", "v.position", "v.left_over").alias("variant")), "variant"
     )
-    itself = F.array(F.struct(F.lit(-1).alias("position"), F.col("middle").alias("left_over")))
-    variants = F.when(F.col("middle") == "", itself).when(longer, without).otherwise(F.concat(without, itself))
-    variant = alike.select("digest", "first", longer.alias("longer"), "length", "block", "rest", F.explode(variants).alias("v"))
-    variant = variant.select(
-        "digest", "first", (F.col("longer") & (F.col("v.position") == -1)).alias("longer"),
-        (F.col("v.position") == -1).alias("inserted"),
-        F.xxhash64("length", "block", "rest", "v.position", "v.left_over").alias("key"),
-    )
-    member = F.struct("first", "digest")
-    groups = variant.groupBy("key").agg(
-        F.min(F.when(~F.col("longer"), member)).alias("shorter"), F.min(F.when(F.col("longer"), member)).alias("longest"),
-        F.count("*").alias("members"),
+    member = F.struct("first", "digest", "middle")
+    groups = variant.groupBy("variant").agg(
+        F.min(F.when(~F.col("longer"), member)).alias("shorter"), F.min(F.when(F.col("longer"), member)).alias("longest")
     )
     # After an insertion the two lengths are near each other; after a replacement all members are.
-    other = F.when(F.col("inserted") & ~F.col("longer"), F.col("longest")).otherwise(F.col("shorter"))
-    found = variant.join(groups.where("members > 1"), "key").withColumn("other", other)
-    return found.where("other.first < first").groupBy("digest").agg(F.min("other").alias("near"))
+    other = F.when((F.col("position") == 0) & ~F.col("longer"), F.col("longest")).otherwise(F.col("shorter"))
+    found = variant.join(groups, "variant").withColumn("other", other).where("other.first < first")
+    checked = found.where(F.levenshtein("middle", "other.middle", 1) == 1)
+    return checked.groupBy("digest").agg(F.min("other.first").alias("near"))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_chars: int = LEAST_CHARS) -> DataFrame:
@@ -92,30 +99,21 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lines = _lines(docs, id_col, text_col)
     long_enough = F.col("n") >= least_chars
     distinct = stored(
-        lines.withColumn("halves", F.when(long_enough, _half_keys()))
-        .groupBy("digest", "n", "halves")
+        lines.withColumn("keys", F.when(long_enough, _remainders("line", "0L", False)))
+        .groupBy("digest", "keys")
         .agg(F.min(F.struct("doc_id", "line_no")).alias("first")),
         "distinct-lines",
     )
-    halves = distinct.where("halves is not null").select("digest", F.explode("halves").alias("half"))
-    wanted = distinct.join(_shared(halves, "half").select("digest").distinct(), "digest").select("digest", "first")
-    at = [F.col("first.doc_id").alias("doc_id"), F.col("first.line_no").alias("line_no")]
-    texts = lines.select("doc_id", "line_no", "line", "n", "digest")
-    candidates = stored(
-        texts.join(wanted.select("digest", "first", *at), ["digest", "line_no"])
-        .where(texts["doc_id"].eqNullSafe(F.col("first.doc_id")))
-        .select("digest", "first", "line", "n")
-        .dropDuplicates(["digest"]),
-        "near-line-candidates",
-    )
-    near = _earlier_near_lines(candidates)
-    text = candidates.select("digest", "line")
-    checked = (
-        near.join(text, "digest")
-        .join(text.select(F.col("digest").alias("near_digest"), F.col("line").alias("near_line")), F.col("near.digest") == F.col("near_digest"))
-        .where(F.levenshtein("line", "near_line", 1) == 1)
-        .select("digest", F.col("near.first").alias("near"))
+    keys = distinct.where("keys is not null").select("digest", "first", F.explode("keys").alias("key"))
+    wanted = stored(_shared(keys, "key").select("digest", "first").distinct(), "near-line-candidates")
+    texts = lines.where(long_enough).select("doc_id", "line_no", "line", "digest")
+    candidates = (
+        texts.join(wanted.select("digest", "first", F.col("first.line_no").alias("line_no")), ["digest", "line_no"])
+        .where(F.col("doc_id").eqNullSafe(F.col("first.doc_id")))
+        .select("digest", "first", "line")
+        .dropDuplicates(["digest"])
     )
+    checked = _earlier_near_lines(stored(candidates, "near-lines"))
     decisions = distinct.select("digest", "first").join(checked, "digest", "left")
     here = F.struct("doc_id", "line_no")
     repeat = ~here.eqNullSafe(F.col("first"))

@@ -157,6 +157,15 @@ def test_lines_within_one_edit_of_an_earlier_one_go(spark):
     assert cleaned[0] == texts[0] and cleaned[1] is None and cleaned[4].split("\n")[-1] == "  "
 
 
+def test_very_long_lines_within_one_edit(spark):
+    line = "é" + words(8, 200_000)
+    other = [line[:500_000] + "Z" + line[500_001:], line[:-3] + line[-2:], "Z" + line, line + "ZZ", line]
+    rows = line_dedup.repeated_lines(documents(spark, [line, *other, *other[:2]])).collect()
+    assert {r.doc_id: (r.kept, r.first_doc_id, r.edits) for r in rows} == {
+        0: (True, 0, 0), 1: (False, 0, 1), 2: (False, 0, 1), 3: (False, 0, 1), 4: (True, 4, 0), 5: (False, 0, 0), 6: (False, 1, 0), 7: (False, 2, 0)
+    }
+
+
 def test_empty_tables_give_empty_results(spark):
     none = documents(spark, ["x"]).where("doc_id < 0")
     for run in (
