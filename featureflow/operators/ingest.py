@@ -20,6 +20,8 @@ from featureflow.functions.time import instant, parse_event_time, utc_calendar
 
 CALENDAR = ["fs_year", "fs_month", "fs_day", "fs_hour", "fs_minute"]
 STAMP = "fs_ingestion_timestamp"
+# Fields of the object that record texts are parsed in.
+_VALUE, _END = "fs_value", "fs_end_of_value"
 
 
 def decode_envelope(df: DataFrame) -> DataFrame:
@@ -36,12 +38,13 @@ def one_json_value(text: Column, kind: T.DataType) -> Column:
     """``text`` parsed as exactly one JSON value of ``kind``, else NULL.
 
     Spark's parser stops after the first value, so trailing text and further values would
-    pass.  As the only element of an array they don't.
+    pass.  Here the value is a field of an object whose last field must be reached too.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(kind), strict)
+    framed = T.StructType([T.StructField(_VALUE, kind), T.StructField(_END, T.IntegerType())])
+    parsed = F.from_json(F.concat(F.lit(f'{{"{_VALUE}":'), text, F.lit(f',"{_END}":1}}')), framed, strict)
     # The one-element array around it makes sure that the text is parsed once.
-    return F.get(F.get(F.filter(F.array(values), lambda v: F.size(v) == 1), F.lit(0)), F.lit(0))
+    return F.get(F.filter(F.array(parsed), lambda v: v[_END] == 1), F.lit(0))[_VALUE]
 
 
 def materialize(df: DataFrame, columns: dict[str, Column]) -> DataFrame:

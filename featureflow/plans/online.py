@@ -18,7 +18,8 @@ from featureflow.functions.time import instant
 from featureflow.operators.offline import keyed_projection
 from featureflow.plans.common import nested_as_json, output_dir
 from featureflow.plans.history import SLIDE, WINDOW, WINDOW_FEATURES
-from featureflow.sinks.tables import feature_stream_writer, read_merged, read_versions, version_path
+from featureflow.sinks.tables import feature_stream_writer, read_feature_table
+from featureflow.sinks.updates import latest_rows_writer, read_latest_rows
 from featureflow.sources.tables import read_table_stream, table_path
 from featureflow.streaming.online import (
     first_copies_writer,
@@ -56,14 +57,7 @@ def write_features(
     ckpt = output_dir(spark, checkpoint, f"checkpoint-{label}")
     use_disk_state(spark)
     run_available(feature_stream_writer(stream, out, ckpt))
-    return read_features(spark, out, stream.columns, stream.schema)
-
-
-def read_features(spark: SparkSession, path: str, columns: list[str], schema=None) -> DataFrame:
-    """A feature table as stored; with ``schema`` nothing is inferred (an empty table reads as empty)."""
-    if schema is not None:
-        return spark.read.schema(schema).parquet(path).select(*columns)
-    return read_merged(spark, path).select(*columns)
+    return read_feature_table(spark, out)
 
 
 def online_order_features(
@@ -93,14 +87,14 @@ def online_table_new_feature(
 ) -> DataFrame:
     """An online feature table whose later windows have one more column, ``last_order_at``.
 
-    The first query takes what landed before ``since``, the second everything else.  Each
-    keeps its own version of the table, so neither rewrites the other's rows.
+    The first query takes what landed before ``since``, the second everything else.  Both
+    write to one table, and neither rewrites the other's rows.
     """
-    out = output_dir(spark, table, "online-order-features-versions")
+    out = output_dir(spark, table, "online-order-features")
     landed, since = "fs_ingestion_timestamp", instant(since)
     last_order = CustomFeature("last_order_at", F.max("order_created_at"))
     queries = [(F.col(landed) < since, []), (F.col(landed) >= since, [last_order])]
-    for version, (rows, added) in enumerate(queries, start=1):
+    for rows, added in queries:
         windows = sliding_window_features(
             history_stream(spark, tables_dir).where(rows), "customer_id", landed, "5 seconds", None, "10 seconds",
             [*ONLINE_ORDER_FEATURES, *added], map_name=None,
@@ -108,8 +102,8 @@ def online_table_new_feature(
         added = [f.name for f in added]
         stream = pack_features(windows, keep=["customer_id", "window", *added])
         stream = stream.select("customer_id", "window", "features", *added)
-        write_features(spark, stream, version_path(out, version), None, "online-order-features")
-    return read_versions(spark, out, stream.schema)
+        write_features(spark, stream, out, None, "online-order-features")
+    return read_feature_table(spark, out)
 
 
 def sliding_features_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None,
@@ -218,30 +212,25 @@ def update_log_writer(stream: DataFrame, path: str, checkpoint: str):
     return stream.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
 
 
-def last_updates(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:
-    """Per group, the row of the last micro-batch that updated it."""
-    log = spark.read.parquet(path)
-    others = [c for c in columns if c not in keys]
-    return (
-        log.groupBy(*keys)
-        .agg(F.max_by(F.struct(*others), F.col("batch_id")).alias("_u"))
-        .select(*keys, *[F.col(f"_u.{c}").alias(c) for c in others])
-    )
-
-
 def stream_running_daily(
     spark: SparkSession,
     tables_dir: str,
     table: str | None = None,
     checkpoint: str | None = None,
-    watermark: str | None = None,
+    watermark: str | None = "1 day",
+    fold_every: int = 20,
 ) -> DataFrame:
-    """Running per-customer totals of the ingestion day; returns each day's latest totals."""
+    """Running per-customer totals of the ingestion day; returns each day's latest totals.
+
+    Once rows are a day past a date, by ingestion time, its state is freed; its totals stay in the table.
+    """
     stream = running_daily_totals(keyed_projection(history_stream(spark, tables_dir)), watermark=watermark)
     out = output_dir(spark, table, "running-daily")
     use_disk_state(spark)
-    run_available(update_log_writer(stream, out, output_dir(spark, checkpoint, "checkpoint-running-daily")))
-    return last_updates(spark, out, ["key", "fs_year", "fs_month", "fs_day"], stream.columns)
+    keys, day = ["key", "fs_year", "fs_month", "fs_day"], F.make_date("fs_year", "fs_month", "fs_day")
+    ckpt = output_dir(spark, checkpoint, "checkpoint-running-daily")
+    run_available(latest_rows_writer(stream, out, ckpt, keys, day, fold_every))
+    return read_latest_rows(spark, out, stream.schema, keys)
 
 
 def stream_idle_expiry(

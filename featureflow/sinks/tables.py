@@ -8,14 +8,16 @@ readers see only committed batches.  Each query keeps its own checkpoint.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from featureflow.sources.tables import child_dirs, create_text, exists, file_names, read_text
+from featureflow.sources.tables import create_text, exists, file_names, read_text
 
 EVENT_PARTITIONS = ["fs_year", "fs_month", "fs_day"]
 SNAPSHOT_PARTITIONS = ["year", "month", "day"]
@@ -24,6 +26,7 @@ BATCH = "fs_batch"
 
 
 _OWNER = "_writer"
+_WRITERS = "_writers"
 
 
 def claim_table(spark, path: str, checkpoint: str) -> None:
@@ -99,6 +102,31 @@ def read_batches(spark, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(stored).parquet(path).select(*schema.names)
 
 
+def table_writers(spark, path: str) -> list[dict]:
+    """The queries that write feature table ``path``: the checkpoint, folder and columns of each, oldest first."""
+    return [json.loads(read_text(spark, f"{path}/{_WRITERS}/{name}")) for name in file_names(spark, f"{path}/{_WRITERS}")]
+
+
+def register_writer(spark, path: str, checkpoint: str, schema: T.StructType) -> str:
+    """The folder in which the query with ``checkpoint`` keeps its rows of feature table ``path``.
+
+    A file sink's readers only see what its own commit log lists, so every query has a folder
+    of its own: the first one the table's, later ones a version below it.  The list of queries
+    is kept with the table; a query that comes back with other columns is listed again.
+    """
+    columns = schema.jsonValue()
+    while True:
+        known = table_writers(spark, path)
+        own = [w for w in known if w["checkpoint"] == checkpoint]
+        if own and own[-1]["columns"] == columns:
+            break
+        others = {w["folder"] for w in known}
+        folder = own[-1]["folder"] if own else f"version={len(others) + 1:04d}" if known else ""
+        entry = {"checkpoint": checkpoint, "folder": folder, "columns": columns}
+        create_text(spark, f"{path}/{_WRITERS}/{len(known) + 1:06d}", json.dumps(entry))
+    return f"{path}/{own[-1]['folder']}".rstrip("/")
+
+
 def feature_stream_writer(
     stream: DataFrame,
     path: str,
@@ -107,22 +135,38 @@ def feature_stream_writer(
 ) -> DataStreamWriter:
     """Append closed feature windows to an unpartitioned table.
 
-    New feature columns are allowed: Delta merges the schema on write, and Parquet
-    tables are read back with schema merging (:func:`read_merged`).  One writer per
-    table folder (:func:`claim_table`).
+    A later query with another checkpoint may add columns to the same table: Delta merges the
+    schema on write, and Parquet tables are read with :func:`read_feature_table`.
     """
-    claim_table(stream.sparkSession, path, checkpoint)
+    folder = path if fmt == "delta" else register_writer(stream.sparkSession, path, checkpoint, stream.schema)
     writer = (
         stream.writeStream.format(fmt)
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .option("path", path)
+        .option("path", folder)
     )
     if fmt == "delta":
         writer = writer.option("mergeSchema", "true")
     return writer
 
 
+def read_feature_table(spark, path: str) -> DataFrame:
+    """The rows of all queries that wrote feature table ``path``, with NULL where one lacks a column.
+
+    Columns are matched by name.  Each query's rows are read through its own commit log, so
+    only finished batches count, and nothing is inferred from files.
+    """
+    columns = {w["folder"]: T.StructType.fromJson(w["columns"]) for w in table_writers(spark, path)}
+    if not columns:
+        raise ValueError(f"no query has written a feature table at {path}")
+    found = []
+    for name, schema in columns.items():
+        folder = f"{path}/{name}".rstrip("/")
+        begun = exists(spark, f"{folder}/_spark_metadata")
+        found.append(spark.read.schema(schema).parquet(folder) if begun else spark.createDataFrame([], schema))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
+
+
 def rebalanced(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
     """Group rows by output partition before a partitioned write.
 
@@ -173,29 +217,3 @@ def write_snapshot(
         for folder, files in zip(folders, before):
             if file_names(spark, folder) == files:  # no rows came for this date
                 spark.createDataFrame([], schema).write.format(fmt).mode("overwrite").save(folder)
-
-
-def version_path(path: str, version: int) -> str:
-    """Where the query that is ``version`` of a feature table's writers keeps its rows."""
-    return f"{path}/version={version:04d}"
-
-
-def read_versions(spark, path: str, schema: T.StructType) -> DataFrame:
-    """A feature table that successive queries wrote, each to its :func:`version_path`.
-
-    Columns are matched by name; rows of versions without a column of ``schema`` have NULL
-    in it.  Each version is read through its own commit log, so only finished batches count.
-    """
-    out = spark.createDataFrame([], schema)
-    for folder in child_dirs(spark, path):
-        if folder.startswith("version="):
-            out = out.unionByName(spark.read.schema(schema).parquet(f"{path}/{folder}"))
-    return out
-
-
-def read_merged(spark, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a table whose files may differ by added columns."""
-    reader = spark.read.format(fmt)
-    if fmt == "parquet":
-        reader = reader.option("mergeSchema", "true")
-    return reader.load(path)

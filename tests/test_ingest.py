@@ -76,7 +76,8 @@ def test_dirty_messages_never_fail(spark):
 
 # Deliberately malformed JSON, made up for the test.
 @pytest.mark.parametrize(
-    "text", ['{"order_id":"a"} xyz', '{"order_id":"a"} {"order_id":"b"}', '{"order_id":"a"},{"order_id":"b"}', "{'order_id':'a'}"]
+    "text", ['{"order_id":"a"} xyz', '{"order_id":"a"} {"order_id":"b"}', '{"order_id":"a"},{"order_id":"b"}', "{'order_id':'a'}",
+             '{"order_id":"a"}] xyz', '{"order_id":"a"}}', '{"order_id":"a"},', '[{"order_id":"a"}]']
 )
 def test_text_that_is_not_one_json_object_is_unreadable(spark, text):
     df = envelopes(spark, [text])

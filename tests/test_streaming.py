@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from featureflow import CustomFeature
 from featureflow.plans import history as history_jobs
 from featureflow.plans import online as jobs
-from featureflow.sinks.tables import feature_stream_writer, read_merged
+from featureflow.sinks.tables import feature_stream_writer, read_feature_table
+from featureflow.sinks.updates import latest_rows_writer, read_latest_rows
 from featureflow.sources.tables import read_table_stream
 from featureflow.streaming.online import (
     first_copies_writer,
@@ -34,7 +35,7 @@ def _late_data_counts(spark, scratch, batches):
     feats = [CustomFeature("n", "count(1)")]
     windows = sliding_window_features(stream, "k", "ts", "5 seconds", None, "10 seconds", feats, map_name=None)
     run_available(feature_stream_writer(windows, f"{scratch}/out", f"{scratch}/ckpt"))
-    out = read_merged(spark, f"{scratch}/out").collect()
+    out = read_feature_table(spark, f"{scratch}/out").collect()
     return {int((r.window.start - T0).total_seconds()): r.n for r in out}
 
 
@@ -147,14 +148,15 @@ def test_idle_totals_do_not_depend_on_batches(spark, scratch, files):
     assert last.features["order-total-order-sum-1d"] == 28.0
 
 
-def test_online_table_accepts_new_feature_columns(spark, scratch):
-    path = f"{scratch}/online"
-    spark.createDataFrame([("a", 1.0)], "customer_id string, order_count double").write.parquet(path)
-    spark.createDataFrame([("b", 2.0, 3.0)], "customer_id string, order_count double, amount_sum double").write.mode(
-        "append"
-    ).parquet(path)
-    rows = {r.customer_id: r for r in read_merged(spark, path).collect()}
-    assert rows["a"].amount_sum is None and rows["b"].amount_sum == 3.0
+def test_a_column_is_added_to_an_online_table_in_use(spark, scratch):
+    d, table = tables_dir("sf0.01"), f"{scratch}/online"
+    before = jobs.sink_online_features(spark, d, table=table).collect()
+    windows = jobs.sliding_features_stream(spark, d).withColumn("orders", F.col("features")["order_count"])
+    run_available(feature_stream_writer(windows, table, f"{scratch}/second"))
+    after = read_feature_table(spark, table)
+    assert after.columns == ["customer_id", "window", "features", "orders"]
+    assert after.where("orders IS NULL").count() == len(before) > 0
+    assert after.where("orders IS NOT NULL").count() == len(before)
 
 
 def test_table_stream_survives_upstream_deletes(spark, scratch):
@@ -227,7 +229,7 @@ def test_a_stream_with_no_closed_window_reads_back_empty(spark, scratch):
     stream = read_table_stream(spark, src, schema=spark.createDataFrame([], SCHEMA).schema)
     windows = sliding_window_features(stream, "k", "ts", "5 seconds", None, "10 seconds", [CustomFeature("n", "count(1)")])
     run_available(feature_stream_writer(windows, f"{scratch}/out", f"{scratch}/ckpt"))
-    assert jobs.read_features(spark, f"{scratch}/out", windows.columns, windows.schema).count() == 0
+    assert read_feature_table(spark, f"{scratch}/out").count() == 0
 
 
 def test_idle_totals_restart_on_the_processing_clock(spark, scratch):
@@ -255,15 +257,38 @@ def test_idle_totals_restart_on_the_processing_clock(spark, scratch):
     assert [r.features["order-total-order-sum-1d"] for r in c] == [10.0, 7.0]
 
 
-def test_a_changed_feature_query_needs_its_own_table(spark, scratch):
+def test_a_changed_feature_query_writes_to_the_same_table(spark, scratch):
     src = land_files(spark, [_rows(spark, [1, 30])], f"{scratch}/in")
     schema = spark.createDataFrame([], SCHEMA).schema
 
-    def windows(feats):
+    def run(features, checkpoint):
         stream = read_table_stream(spark, src, schema=schema)
-        return sliding_window_features(stream, "k", "ts", "5 seconds", None, "10 seconds", feats)
+        windows = sliding_window_features(stream, "k", "ts", "5 seconds", None, "10 seconds", features, map_name=None)
+        run_available(feature_stream_writer(windows, f"{scratch}/t", f"{scratch}/{checkpoint}"))
+        return sorted((tuple(r)[2:] for r in read_feature_table(spark, f"{scratch}/t").collect()), key=str)
 
-    run_available(feature_stream_writer(windows([CustomFeature("n", "count(1)")]), f"{scratch}/t", f"{scratch}/c1"))
-    with pytest.raises(RuntimeError):
-        feature_stream_writer(windows([CustomFeature("s", "sum(v)")]), f"{scratch}/t", f"{scratch}/c2")
-    assert read_merged(spark, f"{scratch}/t").count() == 1
+    n, total = CustomFeature("n", "count(1)"), CustomFeature("s", "sum(v)")
+    assert run([n], "first") == [(1,)]
+    assert run([n, total], "second") == [(1, 1.0), (1, None)]
+    assert run([n], "first") == [(1, 1.0), (1, None)]  # restarted: nothing is written twice
+
+
+def test_running_totals_read_a_base_and_the_changes_since(spark, scratch):
+    schema = "key string, totalAmount double, fs_ingestion_timestamp timestamp"
+    day = dt.datetime(2024, 1, 1, 10)
+    frames = [spark.createDataFrame([(k, 1.0, day + dt.timedelta(hours=9 * i))], schema) for i, k in enumerate("ababaab")]
+    stream = read_table_stream(spark, land_files(spark, frames, f"{scratch}/in"), schema=frames[0].schema, max_files_per_trigger=1)
+    totals = running_daily_totals(stream, watermark="1 day")
+    keys, table = ["key", "fs_year", "fs_month", "fs_day"], f"{scratch}/totals"
+    run_available(latest_rows_writer(totals, table, f"{scratch}/ckpt", keys, F.make_date(*keys[1:]), fold_every=3))
+    got = {(r.key, r.fs_day): r.features["order-total-order-count-1d"] for r in read_latest_rows(spark, table, totals.schema, keys).collect()}
+    assert got == {("a", 1): 1.0, ("b", 1): 1.0, ("a", 2): 2.0, ("b", 2): 1.0, ("a", 3): 1.0, ("b", 3): 1.0}
+    # What is in the base is not read from the log again, and days without changes are not written again.
+    read = read_latest_rows(spark, table, totals.schema, keys).inputFiles()
+    assert min(int(f.split("fs_batch=")[1][:12]) for f in read if "/changes/" in f) == 6
+    assert {f.split("fold=")[1][:12] for f in read if "fs_part=2024-01-01" in f} == {f"{2:012d}"}
+
+
+def test_orders_without_repeats_have_the_columns_of_the_history(spark):
+    d = tables_dir("sf0.01")
+    assert jobs.stream_dedupe_orders(spark, d).columns == spark.read.parquet(f"{d}/order_history.parquet").columns
