@@ -75,6 +75,26 @@ def file_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile()) if fs.exists(p) else []
 
 
+def data_files(spark: SparkSession, path: str) -> dict[str, list[int]]:
+    """Sizes of the data files below ``path``, by the folder (relative to it) that they lie in."""
+    p, fs = _fs_path(spark, path)
+    found: dict[str, list[int]] = {}
+    if fs.exists(p):
+        root, files = fs.getFileStatus(p).getPath().toString().rstrip("/"), fs.listFiles(p, True)
+        while files.hasNext():
+            file = files.next()
+            if not file.getPath().getName().startswith(("_", ".")):
+                folder = file.getPath().getParent().toString()[len(root) :].strip("/")
+                found.setdefault(folder, []).append(file.getLen())
+    return found
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written itself."""
+    p, fs = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
 def is_day_partitioned(spark: SparkSession, path: str, first: str = "fs_year") -> bool:
     """Whether the table at ``path`` is laid out in ``first=...`` partition folders."""
     return any(d.startswith(f"{first}=") for d in child_dirs(spark, path))
