@@ -52,7 +52,7 @@ def rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in df[columns].itertuples(index=False, name=None):
         out.append(tuple(_norm_value(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple((x is None, f"{x:.6g}" if isinstance(x, float) else str(x)) for x in r))
 
 
 def assert_same(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-9, abs_tol: float = 1e-6) -> None:

@@ -3,10 +3,11 @@ import pathlib
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from featureflow.plans import offline as offline_jobs
 from featureflow.plans import flows as jobs
-from featureflow.sinks.publish import flatten_for_jdbc, publish_historical, publish_jdbc
+from featureflow.sinks.publish import flatten_for_jdbc, publish_historical, publish_jdbc, read_jdbc_ranges
 from featureflow.sinks.state import read_state, upsert_latest
 from featureflow.sinks.tables import write_snapshot
 from tests.conftest import tables_dir
@@ -32,6 +33,22 @@ def test_jdbc_publish_replaces_the_table(spark):
     assert rows == [("", 2.0), ("a", 1.0)]
 
 
+def test_a_database_table_is_swapped_in_one_step_and_read_in_ranges(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": DERBY}
+    schema = "customer_id string, v double"
+    for version in (1.0, 2.0):
+        rows = spark.createDataFrame([*((f"k{i:02d}'", version) for i in range(30)), (None, version)], schema)
+        publish_jdbc(rows, url, "f", props)
+        got = read_jdbc_ranges(spark, url, "f", "customer_id", ["k20'", "k10'", "unknown"], props)
+        assert got.rdd.getNumPartitions() == 3
+        assert sorted(got.collect(), key=str) == sorted(rows.collect(), key=str)
+    broken = rows.select("customer_id", F.raise_error(F.lit("no value")).cast("double").alias("v"))
+    with pytest.raises(Exception, match="no value"):
+        publish_jdbc(broken, url, "f", props)
+    assert spark.read.jdbc(url, "f", properties=props).where("v = 2").count() == 31
+
+
 def test_jdbc_publish_flattens_structs_and_rejects_maps(spark):
     df = spark.sql("SELECT 'a' AS k, named_struct('start', 1, 'end', 2) AS window, map('x', 1.0D) AS features")
     with pytest.raises(ValueError):
