@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -292,3 +293,13 @@ def test_running_totals_read_a_base_and_the_changes_since(spark, scratch):
 def test_orders_without_repeats_have_the_columns_of_the_history(spark):
     d = tables_dir("sf0.01")
     assert jobs.stream_dedupe_orders(spark, d).columns == spark.read.parquet(f"{d}/order_history.parquet").columns
+
+
+def test_rows_of_a_busy_key_are_combined_before_they_meet():
+    from featureflow.streaming.online import _combined_runs
+
+    times = [*range(0, 5000), *range(9000, 9005)]
+    pdf = pd.DataFrame({"key": "c", "fs_year": 2024, "fs_month": 1, "fs_day": 1, "_t": times[::-1], "_a": 1.0})
+    other = pdf.head(1).assign(key="d")
+    found = [tuple(r) for part in _combined_runs(1000)(iter([pd.concat([pdf, other])])) for r in part.to_numpy().tolist()]
+    assert found == [("c", 2024, 1, 1, 0, 4999, 5000, 5000.0), ("c", 2024, 1, 1, 9000, 9004, 5, 5.0), ("d", 2024, 1, 1, 9004, 9004, 1, 1.0)]
