@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -37,7 +38,9 @@ def _norm_value(v):
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_datetime64()
+        return v.to_datetime64().astype("datetime64[us]")
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return np.datetime64(v, "us")
     if isinstance(v, np.generic):
         return _norm_value(v.item())
     try:
