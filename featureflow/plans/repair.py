@@ -15,6 +15,7 @@ from featureflow.plans.ingestion import INGEST_ORDERS_SQL, VALIDATE_ORDER_MESSAG
 from featureflow.plans.orders import CONSUMER_LATEST_STATE_SQL, STATE_ORDER, feed_rows
 from featureflow.sinks.erasure import MATCHED, rewrite_matches
 from featureflow.sinks.quarantine import RECORD, land_repaired, read_quarantine
+from featureflow.sinks.tables import read_batches
 
 # What an order event tells about the person who ordered, beside the notes on its items.
 PERSONAL = [
@@ -98,7 +99,7 @@ def erase_customer_data(
         spark, tables_dir, root, output_dir(spark, None, "checkpoint-ingest-erased"), ["order-events", "consumer-events"]
     )
     erase_customers(spark, root, inactive_customers(spark, tables_dir) if customers is None else customers)
-    return nested_as_json(spark.read.schema(tables["order-events"].schema).parquet(f"{root}/order-events"))
+    return nested_as_json(read_batches(spark, f"{root}/order-events", tables["order-events"].schema))
 
 
 # Without the items, whose notes are erased too.
