@@ -100,6 +100,25 @@ def test_idle_totals_restart_from_zero(spark, scratch):
     assert [r.features["order-total-order-sum-1d"] for r in c] == [10.0, 7.0]
 
 
+def test_idle_totals_of_many_keys_take_few_calls_to_the_state_store(spark, scratch):
+    schema = "key string, totalAmount double, fs_ingestion_timestamp timestamp"
+    t = dt.datetime(2024, 1, 1, 1)
+    frames = [
+        spark.createDataFrame([(f"c{i}", float(i), t + dt.timedelta(minutes=m)) for i in range(1000)], schema)
+        for m in (0, 30)
+    ]
+    src = land_files(spark, frames, f"{scratch}/in")
+    stream = read_table_stream(spark, src, schema=frames[0].schema, max_files_per_trigger=1)
+    totals = running_daily_totals_with_expiry(stream, dt.timedelta(hours=1), clock="event")
+    query = run_available(jobs.update_log_writer(totals, f"{scratch}/log", f"{scratch}/ckpt"))
+    updates = sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress)
+    assert 0 < updates < 1000
+    log = spark.read.parquet(f"{scratch}/log").selectExpr("batch_id", "key", "features['order-total-order-sum-1d'] AS s")
+    assert {(r.batch_id, r.key, r.s) for r in log.collect()} == {
+        (b, f"c{i}", float(i * (b + 1))) for i in range(1000) for b in (0, 1)
+    }
+
+
 def test_stream_dedupe_keeps_the_first_landed_copy(spark, scratch):
     schema = "order_id string, v double, fs_ingestion_timestamp timestamp, fs_year int, fs_month int, fs_day int"
     t = dt.datetime(2024, 1, 1)
