@@ -142,6 +142,23 @@ def test_stream_dedupe_keeps_the_first_landed_copy(spark, scratch):
     assert sorted((r.order_id or "", r.v) for r in got.collect()) == [("", 5.0), ("o1", 1.0), ("o2", 7.0)]
 
 
+def test_stream_dedupe_caches_no_micro_batch(spark, scratch, monkeypatch):
+    from pyspark.sql.classic.dataframe import DataFrame
+
+    cached = []
+    persist = DataFrame.persist
+    monkeypatch.setattr(DataFrame, "persist", lambda df, *level: cached.append(df) or persist(df, *level))
+    schema = "order_id string, fs_ingestion_timestamp timestamp"
+    t = dt.datetime(2024, 1, 1)
+    frames = [spark.createDataFrame([("o1", t), (f"o{i}", t)], schema) for i in (2, 3)]
+    src = land_files(spark, frames, f"{scratch}/in")
+    stream = read_table_stream(spark, src, schema=frames[0].schema, max_files_per_trigger=1)
+    run_available(first_copies_writer(stream, f"{scratch}/out", f"{scratch}/ckpt"))
+    assert not cached
+    got = read_first_copies(spark, f"{scratch}/out", frames[0].schema)
+    assert sorted(r.order_id for r in got.collect()) == ["o1", "o2", "o3"]
+
+
 def test_stream_dedupe_opens_only_recent_days(spark, scratch):
     schema = "order_id string, fs_ingestion_timestamp timestamp"
     rows = [(f"o{d}", dt.datetime(2024, 1, 1) + dt.timedelta(days=d)) for d in range(60)]
