@@ -23,6 +23,8 @@ BLOCKS = 4
 ROUNDED = 8
 SHORT = 16
 LEAST_CHARS = 20
+# Bits of the map that tells which lines' texts are asked for: 2 MB, however many lines there are.
+MAP_BITS = 1 << 24
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -48,6 +50,18 @@ def _shared(keyed: DataFrame, key: str) -> DataFrame:
     return keyed.join(keyed.groupBy(key).agg(F.count("*").alias("members")).where("members > 1"), key, "left_semi")
 
 
+def _probably_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All ``rows`` whose digest is in ``wanted``, and few others.
+
+    Every task gets a bit map of the wanted digests, so the texts of other lines aren't shuffled.
+    """
+    slot = f"pmod(xxhash64(digest), {MAP_BITS}L)"
+    word, bit = F.expr(f"{slot} div 64").alias("_word"), F.expr(f"shiftleft(1L, cast({slot} % 64 as int))").alias("_bit")
+    bits = wanted.select(word, bit).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    found = rows.select("*", word, bit).join(F.broadcast(bits), "_word")
+    return found.where(F.col("_bits").bitwiseAND(F.col("_bit")) != 0).select(rows.columns)
+
+
 def _short_differences(candidates: DataFrame) -> DataFrame:
     """(digest, first, key, middle): lines with equal keys agree on everything but their short middles."""
     rows = candidates.select("digest", "first", F.lit(0).cast("long").alias("key"), F.col("line").alias("middle"))
@@ -106,7 +120,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     keys = distinct.where("keys is not null").select("digest", "first", F.explode("keys").alias("key"))
     wanted = stored(_shared(keys, "key").select("digest", "first").distinct(), "near-line-candidates")
-    texts = lines.where(long_enough).select("doc_id", "line_no", "line", "digest")
+    texts = _probably_in(lines.where(long_enough).select("doc_id", "line_no", "line", "digest"), wanted)
     candidates = (
         texts.join(wanted.select("digest", "first", F.col("first.line_no").alias("line_no")), ["digest", "line_no"])
         .where(F.col("doc_id").eqNullSafe(F.col("first.doc_id")))

@@ -178,3 +178,10 @@ def test_empty_tables_give_empty_results(spark):
 def test_exact_duplicates_match_their_sql(spark):
     d = tables_dir("sf0.01")
     assert_same(exact_dedup.documents_exact_duplicates(spark, d).toPandas(), duck(d, exact_dedup.DOCUMENTS_EXACT_DUPLICATES_SQL))
+
+
+def test_texts_of_lines_that_nobody_asks_for_are_left_out_early(spark):
+    rows = spark.range(20_000).selectExpr("id", "unhex(md5(string(id))) AS digest")
+    found = {r.id for r in line_dedup._probably_in(rows, rows.where("id % 100 = 0")).collect()}
+    assert found >= set(range(0, 20_000, 100))
+    assert len(found) < 250
